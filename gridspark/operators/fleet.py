@@ -137,3 +137,16 @@ def expected_capacity(quantities: DataFrame, params: DataFrame) -> DataFrame:
     r = q.withColumn("retirement_gw", retire)
     cap = initial + F.coalesce(F.sum(F.col("investment_gw") - F.col("retirement_gw")).over(before), F.lit(0.0))
     return r.select("plan_id", "technology", "period", "year", "retirement_gw", cap.alias("capacity_gw"))
+
+
+def reserve_requirement(plan_capacity: DataFrame, params: DataFrame) -> DataFrame:
+    """Reserve per (plan, year) present in the plan: sum over wind and solar of rate x capacity.
+
+    One aggregation: every plan row contributes, non-renewable rows with 0, so
+    each (plan, year) of the plan appears without a join back.
+    """
+    rates = F.broadcast(params.select("technology", "reserve_rate"))
+    j = plan_capacity.select("plan_id", "technology", "year", "capacity_gw").join(rates, "technology", "left")
+    term = F.when(F.col("technology").isin(*domain.VRE),
+                  F.coalesce(F.col("reserve_rate") * F.coalesce(F.col("capacity_gw"), F.lit(0.0)), F.lit(0.0)))
+    return j.groupBy("plan_id", "year").agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("requirement_gw"))

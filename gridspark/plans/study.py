@@ -194,10 +194,7 @@ class Study:
 
     @cached_property
     def requirement(self) -> DataFrame:
-        q = self.quantities.where(F.col("technology").isin(*domain.VRE)).join(
-            F.broadcast(self.params.select("technology", "reserve_rate")), "technology", "left")
-        return q.groupBy("plan_id", "year").agg(
-            F.sum(F.coalesce(F.col("reserve_rate") * F.col("capacity_gw"), F.lit(0.0))).alias("requirement_gw"))
+        return fl.reserve_requirement(self.plan_capacity, self.params)
 
     # zone-of-reference lookups, each bounded by the calendar
     @cached_property
