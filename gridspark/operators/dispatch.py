@@ -87,7 +87,8 @@ def residual_load(res: DataFrame) -> DataFrame:
     return res.select("plan_id", "year", "week", "hour", "residual_gw", "curtailment_gw")
 
 
-def allocate_hydro(res: DataFrame, availability: DataFrame, lake_inflows: DataFrame) -> DataFrame:
+def allocate_hydro(res: DataFrame, availability: DataFrame, lake_inflows: DataFrame,
+                   keys: tuple[str, ...] = ("plan_id",)) -> DataFrame:
     """Spend each week's lake budget on the highest residual hours, capped by lake power.
 
     lake(h) = clamp(r(h) - lambda, 0, power) with the least lambda >= 0 whose
@@ -108,7 +109,7 @@ def allocate_hydro(res: DataFrame, availability: DataFrame, lake_inflows: DataFr
                  F.lit(False).alias("is_hour")))))
     ev = ev.select("*", F.col("_ev.x").alias("_x"), F.col("_ev.s").alias("_s"),
                    F.col("_ev.is_hour").alias("_is_hour")).drop("_ev")
-    wk = ["plan_id", "year", "week"]
+    wk = [*keys, "year", "week"]
     run = Window.partitionBy(*wk).orderBy(F.col("_x").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*wk)
     ev = ev.withColumn("_f", F.sum(F.col("_s") * F.col("_x")).over(run) - F.col("_x") * F.sum("_s").over(run))
@@ -129,7 +130,8 @@ def allocate_hydro(res: DataFrame, availability: DataFrame, lake_inflows: DataFr
     return hours.drop("_x", "_s", "_is_hour", "_f", "_lo", "_hi", "_nulls", "_lake_av", "_budget")
 
 
-def merit_order_dispatch(hydro: DataFrame, availability: DataFrame, variable: DataFrame) -> DataFrame:
+def merit_order_dispatch(hydro: DataFrame, availability: DataFrame, variable: DataFrame,
+                         keys: tuple[str, ...] = ("plan_id",)) -> DataFrame:
     """Load candidates cheapest first against the load left after hydro; book
     reserve in spare headroom dearest first; report marginal cost and shortfall.
 
@@ -138,14 +140,15 @@ def merit_order_dispatch(hydro: DataFrame, availability: DataFrame, variable: Da
     """
     cands = F.array(*[F.struct(F.lit(t).alias("technology"), F.col(cap_col(t)).alias("capacity_gw"))
                       for t in domain.MERIT_ORDER])
+    extra = [k for k in keys if k not in ("plan_id", "co2")]
     rows = hydro.select(
-        "plan_id", "year", "week", "hour", "co2", "remaining_gw", "requirement_gw", F.inline(cands))
+        "plan_id", *extra, "year", "week", "hour", "co2", "remaining_gw", "requirement_gw", F.inline(cands))
     av = availability.select("week", "technology", "availability")
     var = variable.select("year", "technology", F.col("co2_path").alias("co2"), F.col("variable_cost").alias("cost"))
     j = rows.join(F.broadcast(av), ["week", "technology"], "left").join(
         F.broadcast(var), ["year", "technology", "co2"], "left")
     j = j.withColumn("_a", F.col("capacity_gw") * F.col("availability"))
-    slot = ["plan_id", "year", "week", "hour"]
+    slot = [*keys, "year", "week", "hour"]
     cheap = Window.partitionBy(*slot).orderBy(F.col("cost").asc_nulls_last(), "technology")
     dear = Window.partitionBy(*slot).orderBy(F.col("cost").desc_nulls_first(), F.col("technology").desc())
     whole = Window.partitionBy(*slot)
@@ -163,8 +166,8 @@ def merit_order_dispatch(hydro: DataFrame, availability: DataFrame, variable: Da
     total = F.sum("_a").over(whole)
     j = j.withColumn("shortfall_gw", F.greatest(R - total, F.lit(0.0)))
     j = j.withColumn("shortfall_gw", F.when(R.isNotNull() & total.isNotNull(), F.col("shortfall_gw")))
-    return j.select("plan_id", "technology", "year", "week", "hour", "generation_gw", "reserve_gw",
-                    "marginal_cost", "shortfall_gw")
+    return j.select("plan_id", *[k for k in keys if k != "plan_id"], "technology", "year", "week", "hour",
+                    "generation_gw", "reserve_gw", "marginal_cost", "shortfall_gw", "cost")
 
 
 def screening_costs(scen_costs: DataFrame, load_factors: DataFrame, technologies=domain.SCREENING) -> DataFrame:

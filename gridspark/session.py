@@ -25,7 +25,8 @@ SCALE_SETTINGS = {
 def local_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "gridspark") -> SparkSession:
     b = SparkSession.builder.master(master).appName(app_name)
-    b = b.config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    b = b.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in SCALE_SETTINGS.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
