@@ -9,6 +9,7 @@ DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +26,44 @@ from gridspark.operators import profiles as pr
 from gridspark.operators import scenarios as sc
 from gridspark.operators import timeseries as ts
 from gridspark.sources import cost_sheets, forecasts, meter, monthly, plant_register
+from gridspark.session import shared_dir
 from gridspark.sources.tables import read_table
 
 
 class Study:
-    def __init__(self, spark: SparkSession, data_dir: str, zone: str = domain.DEFAULT_ZONE):
+    """Raw tables of ``data_dir`` and their derived tables.
+
+    ``stage`` cuts lineage at intermediates that several branches of a plan
+    share (current readings, zone lookups, the hourly plan frame, forecast
+    errors): with a shared folder configured on the session
+    (``spark.checkpoint.dir``) they are written there once as Parquet and read
+    back, so a query that uses them many times reads them instead of
+    recomputing their shuffles, and a lost executor costs only the work after
+    the last stored table.  Without a shared folder the plan stays one lineage
+    and gives the same result.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, zone: str = domain.DEFAULT_ZONE,
+                 stage_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.zone = zone
+        base = stage_dir or shared_dir(spark)
+        self.stage_dir = f"{base.rstrip('/')}/study-{uuid.uuid4().hex}" if base else None
+        self._staged = 0
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once as Parquet under the stage folder and read it back."""
+        if not self.stage_dir:
+            return df
+        self._staged += 1
+        path = f"{self.stage_dir}/{self._staged:03d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     # ---- ingest -------------------------------------------------------------
     @cached_property
     def meter_raw(self) -> DataFrame:
@@ -44,7 +71,7 @@ class Study:
 
     @cached_property
     def current(self) -> DataFrame:
-        return meter.current_hourly_readings(self.meter_raw)
+        return self.stage(meter.current_hourly_readings(self.meter_raw))
 
     @cached_property
     def forecasts(self) -> DataFrame:
@@ -77,7 +104,7 @@ class Study:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return ts.representative_profiles(self.current)
+        return self.stage(ts.representative_profiles(self.current))
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -89,7 +116,7 @@ class Study:
 
     @cached_property
     def vre_factors(self) -> DataFrame:
-        return pr.vre_capacity_factors(self.current, self.monthly)
+        return self.stage(pr.vre_capacity_factors(self.current, self.monthly))
 
     @cached_property
     def nuclear_availability(self) -> DataFrame:
@@ -97,16 +124,16 @@ class Study:
 
     @cached_property
     def availability(self) -> DataFrame:
-        return pr.availability_table(self.monthly, self.nuclear_availability)
+        return self.stage(pr.availability_table(self.monthly, self.nuclear_availability))
 
     @cached_property
     def load_factors(self) -> DataFrame:
-        return pr.average_load_factors(self.availability, self.vre_factors)
+        return self.stage(pr.average_load_factors(self.availability, self.vre_factors))
 
     # ---- costs --------------------------------------------------------------
     @cached_property
     def cost_table(self) -> DataFrame:
-        return co.cost_table(self.costs_long)
+        return self.stage(co.cost_table(self.costs_long))
 
     @cached_property
     def annuities(self) -> DataFrame:
@@ -156,7 +183,7 @@ class Study:
 
     @cached_property
     def slot_demand(self) -> DataFrame:
-        return de.slot_demand(self.load, self.growth, self.zone)
+        return self.stage(de.slot_demand(self.load, self.growth, self.zone))
 
     # ---- forecasts ----------------------------------------------------------
     @cached_property
@@ -165,7 +192,7 @@ class Study:
 
     @cached_property
     def errors(self) -> DataFrame:
-        return fc.forecast_errors(self.aligned)
+        return self.stage(fc.forecast_errors(self.aligned))
 
     # ---- plans --------------------------------------------------------------
     @cached_property
@@ -186,7 +213,7 @@ class Study:
 
     @cached_property
     def quantities(self) -> DataFrame:
-        return fl.plan_quantities(self.plan_capacity, self.plans)
+        return self.stage(fl.plan_quantities(self.plan_capacity, self.plans))
 
     @cached_property
     def expected(self) -> DataFrame:
@@ -220,7 +247,7 @@ class Study:
 
     @cached_property
     def hourly(self) -> DataFrame:
-        return au.hourly_plan_frame(self.quantities, self.plans, self.plan_dispatch, self.plan_pumping)
+        return self.stage(au.hourly_plan_frame(self.quantities, self.plans, self.plan_dispatch, self.plan_pumping))
 
     @cached_property
     def audit_inputs(self) -> au.AuditInputs:
