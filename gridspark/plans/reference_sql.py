@@ -377,7 +377,7 @@ SELECT * FROM exogenous"""
 RETROFIT_HEADROOM = f"""WITH {REGISTER}
 SELECT * FROM headroom"""
 
-DEMAND = f"""{CURRENT_READINGS},
+DEMAND_TAIL = """
 totals AS (
   SELECT zone, CAST(year(ts) AS INT) AS year, sum(consumption_mw) / 1e6 AS c, -sum(exchange_mw) / 1e6 AS e
   FROM cur GROUP BY ALL
@@ -400,6 +400,8 @@ growth AS (
   LEFT JOIN totals t ON t.zone = o.zone AND t.year = 2015
 )"""
 
+DEMAND = f"""{CURRENT_READINGS},{DEMAND_TAIL}"""
+
 DEMAND_GROWTH = f"""WITH {DEMAND}
 SELECT zone, scenario, year, growth FROM growth"""
 
@@ -518,6 +520,325 @@ FROM dense
 WINDOW w AS (PARTITION BY plan_id, year, week ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
+
+# Plans on the full grid of the zone of reference (ZN-CENTRE): every plan of
+# plan_capacity, every model year and, where hourly, every slot; missing plan
+# rows and null values count 0 and repeated rows add.
+PLANS = f"""{CALIBRATED},
+{DEMAND_TAIL},
+{REGISTER},
+z_avail AS (SELECT week, technology, availability FROM avail WHERE zone = 'ZN-CENTRE'),
+z_vre AS (SELECT week, hour, onshore, pv FROM vre WHERE zone = 'ZN-CENTRE'),
+z_river AS (
+  SELECT week, hour, sum(m) / 1000 AS river_gw
+  FROM (SELECT feed_id, week, hour, avg(river_mw) AS m FROM slots WHERE zone = 'ZN-CENTRE' GROUP BY ALL)
+  GROUP BY week, hour
+),
+z_lake AS (
+  SELECT week, sum(lake_mw) / 1000 AS lake_gwh FROM slots WHERE zone = 'ZN-CENTRE' GROUP BY week
+),
+z_rload AS (
+  SELECT week, hour, sum(c) / 1000 AS c, -sum(e) / 1000 AS e
+  FROM (SELECT feed_id, week, hour, avg(consumption_mw) AS c, avg(exchange_mw) AS e
+        FROM slots WHERE zone = 'ZN-CENTRE' GROUP BY ALL)
+  GROUP BY week, hour
+),
+z_demand AS (
+  SELECT s.scenario, CAST(y.year AS INT) AS year, l.week, l.hour, l.c * g.growth + l.e AS demand_gw
+  FROM z_rload l CROSS JOIN (VALUES ('DEC'), ('DIV'), ('EFF'), ('SOB')) s(scenario)
+  CROSS JOIN range(2015, 2050, 2) y(year)
+  LEFT JOIN growth g ON g.zone = 'ZN-CENTRE' AND g.scenario = s.scenario AND g.year = y.year
+),
+grid_slots AS (SELECT CAST(w.week AS INT) AS week, CAST(h.hour AS INT) AS hour FROM range(1, 7) w(week), range(1, 169) h(hour)),
+model_years AS (SELECT CAST(y AS INT) AS year, CAST((y - 2015) / 2 + 1 AS INT) AS period FROM range(2015, 2050, 2) r(y)),
+techs AS (
+  SELECT * FROM (VALUES ('onshore'), ('PV'), ('coal'), ('CCGT'), ('TAC'), ('river'), ('lake'), ('step'),
+                        ('nuc_hist'), ('nuc_retrofit'), ('nuc_new')) t(technology)
+),
+plans AS (SELECT plan_id, min(scenario_id) AS scenario_id FROM plan_capacity GROUP BY plan_id),
+pq AS (
+  SELECT plan_id, technology, year, sum(coalesce(capacity_gw, 0)) AS cap, sum(coalesce(investment_gw, 0)) AS inv,
+         sum(coalesce(retirement_gw, 0)) AS ret, count(*) AS n
+  FROM plan_capacity GROUP BY ALL
+),
+q AS (
+  SELECT p.plan_id, p.scenario_id, t.technology, y.year, y.period, coalesce(pq.cap, 0) AS cap,
+         coalesce(pq.inv, 0) AS inv, coalesce(pq.ret, 0) AS ret, coalesce(pq.n, 0) AS n
+  FROM plans p CROSS JOIN techs t CROSS JOIN model_years y
+  LEFT JOIN pq ON pq.plan_id = p.plan_id AND pq.technology = t.technology AND pq.year = y.year
+),
+hd AS (
+  SELECT plan_id, technology, year, week, hour, sum(coalesce(generation_gw, 0)) AS gen,
+         sum(coalesce(reserve_gw, 0)) AS res, count(*) AS n
+  FROM plan_dispatch GROUP BY ALL
+),
+hp AS (
+  SELECT plan_id, year, week, hour, sum(coalesce(pumping_gw, 0)) AS pump, count(*) AS n
+  FROM plan_pumping GROUP BY ALL
+),
+h AS (
+  SELECT q.plan_id, q.scenario_id, q.technology, q.year, s.week, s.hour, q.cap,
+         coalesce(hd.gen, 0) AS gen, coalesce(hd.res, 0) AS res, coalesce(hp.pump, 0) AS pump,
+         coalesce(hd.n, 0) + coalesce(hp.n, 0) AS n
+  FROM q CROSS JOIN grid_slots s
+  LEFT JOIN hd ON hd.plan_id = q.plan_id AND hd.technology = q.technology AND hd.year = q.year
+              AND hd.week = s.week AND hd.hour = s.hour
+  LEFT JOIN hp ON q.technology = 'step' AND hp.plan_id = q.plan_id AND hp.year = q.year
+              AND hp.week = s.week AND hp.hour = s.hour
+),
+expected AS (
+  SELECT q.plan_id, q.technology, q.period, q.year, q.inv, q.cap, q.ret,
+         p.initial_capacity_mw / 1000 AS init,
+         CASE WHEN q.period > floor(p.lifetime_years / 2)
+              THEN (SELECT q2.inv FROM q q2 WHERE q2.plan_id = q.plan_id AND q2.technology = q.technology
+                      AND q2.period = q.period - floor(p.lifetime_years / 2)) ELSE 0 END
+         + CASE WHEN q.period <= 20 THEN p.initial_capacity_mw / 1000 / 20 ELSE 0 END AS exp_ret
+  FROM q JOIN technology_params p USING (technology)
+  WHERE q.technology IN ('onshore', 'PV', 'coal', 'CCGT', 'TAC', 'nuc_retrofit', 'nuc_new')
+),
+expected2 AS (
+  SELECT *, init + coalesce(sum(inv - exp_ret) OVER (PARTITION BY plan_id, technology ORDER BY period
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS exp_cap
+  FROM expected
+),
+requirement AS (
+  SELECT pairs.plan_id, pairs.year,
+         coalesce((SELECT sum(p.reserve_rate * coalesce(c.capacity_gw, 0))
+                   FROM plan_capacity c JOIN technology_params p USING (technology)
+                   WHERE c.plan_id = pairs.plan_id AND c.year = pairs.year AND c.technology IN ('onshore', 'PV')), 0)
+           AS requirement_gw
+  FROM (SELECT DISTINCT plan_id, year FROM plan_capacity) pairs
+),
+scen AS (
+  SELECT d || '_' || r || '_' || c || '_' || t || '_' || n AS scenario_id, d, r, c, t, n
+  FROM (VALUES ('DEC'), ('DIV'), ('EFF'), ('SOB')) a(d), (VALUES ('low'), ('high')) b(r),
+       (VALUES ('low'), ('medium'), ('high')) cc(c),
+       (VALUES ('40'), ('50'), ('60'), ('70'), ('80'), ('90')) tt(t), (VALUES ('low'), ('medium'), ('high')) nn(n)
+),
+scost AS (
+  SELECT g.scenario_id, CAST(y.y AS INT) AS year, tk.technology,
+         CASE WHEN tk.technology IN ('onshore', 'PV', 'nuc_retrofit', 'nuc_new', 'nuc_hist') THEN cal.annuity
+              ELSE a.annuity END AS annuity,
+         a.fixed_om, v.variable_cost,
+         tk.technology IN ('onshore', 'PV', 'nuc_retrofit', 'nuc_new', 'nuc_hist') AND cal.annuity IS NULL
+           AS override_missing
+  FROM scen g CROSS JOIN range(2015, 2051) y(y) CROSS JOIN techs tk
+  LEFT JOIN annuities a ON a.year = y.y AND a.technology = tk.technology
+  LEFT JOIN variable v ON v.year = y.y AND v.technology = tk.technology AND v.co2_path = g.c
+  LEFT JOIN calibrated cal ON cal.zone = 'ZN-CENTRE' AND cal.technology = tk.technology AND cal.year = y.y
+       AND cal.scenario IS NOT DISTINCT FROM (CASE WHEN tk.technology IN ('onshore', 'PV') THEN g.r
+                                                   WHEN tk.technology = 'nuc_retrofit' THEN g.t
+                                                   WHEN tk.technology = 'nuc_new' THEN g.n END)
+)"""
+
+AUDIT_COLUMNS = "plan_id, rule, technology, year, week, hour, lhs, rhs, slack, slack < -1e-6 AS violated"
+
+SCENARIO_COSTS = f"""WITH {PLANS}
+SELECT scenario_id, year, technology, annuity, annuity + fixed_om AS fixed_cost, variable_cost, override_missing
+FROM scost"""
+
+EXPECTED_CAPACITY = f"""WITH {PLANS}
+SELECT plan_id, technology, period, year, exp_ret AS retirement_gw, exp_cap AS capacity_gw FROM expected2"""
+
+AVAILABLE_GENERATION = f"""WITH {PLANS}
+SELECT h.plan_id, h.technology, h.year, h.week, h.hour,
+       CASE h.technology WHEN 'river' THEN r.river_gw WHEN 'onshore' THEN h.cap * v.onshore
+                         WHEN 'PV' THEN h.cap * v.pv ELSE h.cap * a.availability END AS available_gw
+FROM h LEFT JOIN z_avail a ON a.week = h.week AND a.technology = h.technology
+LEFT JOIN z_vre v ON v.week = h.week AND v.hour = h.hour
+LEFT JOIN z_river r ON r.week = h.week AND r.hour = h.hour"""
+
+RESIDUAL = f"""{PLANS},
+yc AS (
+  SELECT plan_id, any_value(scenario_id) AS scenario_id, year,
+         sum(cap) FILTER (WHERE technology = 'onshore') AS on_cap, sum(cap) FILTER (WHERE technology = 'PV') AS pv_cap
+  FROM q GROUP BY plan_id, year
+),
+resid AS (
+  SELECT yc.plan_id, yc.year, s.week, s.hour,
+         d.demand_gw - r.river_gw - (yc.on_cap * v.onshore + yc.pv_cap * v.pv) AS residual,
+         yc.on_cap * v.onshore + yc.pv_cap * v.pv AS vre
+  FROM yc CROSS JOIN grid_slots s
+  LEFT JOIN z_vre v ON v.week = s.week AND v.hour = s.hour
+  LEFT JOIN z_river r ON r.week = s.week AND r.hour = s.hour
+  LEFT JOIN z_demand d ON d.scenario = split_part(yc.scenario_id, '_', 1) AND d.year = yc.year
+                      AND d.week = s.week AND d.hour = s.hour
+)"""
+
+RESIDUAL_LOAD = f"""WITH {RESIDUAL}
+SELECT plan_id, year, week, hour,
+       CASE WHEN residual IS NULL THEN NULL WHEN residual > 0 THEN residual ELSE 0 END AS residual_gw,
+       CASE WHEN residual IS NULL OR vre IS NULL THEN NULL
+            ELSE least(CASE WHEN -residual > 0 THEN -residual ELSE 0 END, vre) END AS curtailment_gw
+FROM resid"""
+
+SYSTEM_COST = f"""WITH {PLANS},
+cp AS (SELECT plan_id, technology, year, sum(capacity_gw) AS qty, count(capacity_gw) AS n FROM plan_capacity GROUP BY ALL),
+gp AS (SELECT plan_id, technology, year, sum(generation_gw) AS qty, count(generation_gw) AS n FROM plan_dispatch GROUP BY ALL),
+parts AS (
+  SELECT cp.plan_id, cp.qty * (s.annuity + s.fixed_om) AS v, cp.n > 0 AND (s.annuity + s.fixed_om) IS NULL AS miss
+  FROM cp JOIN plans p USING (plan_id)
+  LEFT JOIN scost s ON s.scenario_id = p.scenario_id AND s.year = cp.year AND s.technology = cp.technology
+  UNION ALL
+  SELECT gp.plan_id, gp.qty * s.variable_cost * 365.0 / 42 / 1000, gp.n > 0 AND s.variable_cost IS NULL
+  FROM gp JOIN plans p USING (plan_id)
+  LEFT JOIN scost s ON s.scenario_id = p.scenario_id AND s.year = gp.year AND s.technology = gp.technology
+)
+SELECT p.plan_id, p.scenario_id,
+       CASE WHEN coalesce(bool_or(miss), false) THEN NULL ELSE coalesce(sum(v), 0) END AS cost_meur,
+       CASE WHEN coalesce(bool_or(miss), false) THEN NULL ELSE coalesce(sum(v), 0) / 1e6 END AS objective,
+       coalesce(bool_or(miss), false) AS missing_cost
+FROM plans p LEFT JOIN parts USING (plan_id) GROUP BY p.plan_id, p.scenario_id"""
+
+AUDIT_ADEQUACY = f"""WITH {PLANS},
+t AS (SELECT plan_id, any_value(scenario_id) AS scenario_id, year, week, hour, sum(gen) AS g, sum(pump) AS p
+      FROM h GROUP BY plan_id, year, week, hour),
+a AS (
+  SELECT t.plan_id, 'adequacy' AS rule, CAST(NULL AS VARCHAR) AS technology, t.year, t.week, t.hour,
+         t.g AS lhs, d.demand_gw + t.p AS rhs, t.g - (d.demand_gw + t.p) AS slack
+  FROM t LEFT JOIN z_demand d ON d.scenario = split_part(t.scenario_id, '_', 1) AND d.year = t.year
+                             AND d.week = t.week AND d.hour = t.hour
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_DISPATCHABLE = f"""WITH {PLANS},
+a AS (
+  SELECT h.plan_id, 'dispatchable' AS rule, h.technology, h.year, h.week, h.hour, h.gen + h.res AS lhs,
+         h.cap * z.availability AS rhs, h.cap * z.availability - (h.gen + h.res) AS slack
+  FROM h LEFT JOIN z_avail z ON z.week = h.week AND z.technology = h.technology
+  WHERE h.technology IN ('coal', 'CCGT', 'TAC', 'lake', 'step', 'nuc_hist', 'nuc_retrofit', 'nuc_new')
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_RENEWABLES = f"""WITH {PLANS},
+a AS (
+  SELECT h.plan_id, 'renewables' AS rule, h.technology, h.year, h.week, h.hour, h.gen AS lhs,
+         h.cap * CASE WHEN h.technology = 'onshore' THEN v.onshore ELSE v.pv END AS rhs
+  FROM h LEFT JOIN z_vre v ON v.week = h.week AND v.hour = h.hour
+  WHERE h.technology IN ('onshore', 'PV')
+)
+SELECT plan_id, rule, technology, year, week, hour, lhs, rhs, rhs - lhs AS slack, rhs - lhs < -1e-6 AS violated FROM a"""
+
+AUDIT_RAMPS = f"""WITH {PLANS},
+l AS (
+  SELECT h.*, lag(h.gen) OVER (PARTITION BY h.plan_id, h.technology, h.year, h.week ORDER BY h.hour) AS prev,
+         h.cap * coalesce(p.ramp_rate, 0) AS lim
+  FROM h JOIN technology_params p USING (technology)
+  WHERE h.technology IN ('coal', 'CCGT', 'TAC', 'lake', 'step', 'nuc_hist', 'nuc_retrofit', 'nuc_new')
+),
+a AS (
+  SELECT plan_id, 'ramp_up' AS rule, technology, year, week, hour, gen - prev AS lhs, lim AS rhs,
+         lim - (gen - prev) AS slack FROM l WHERE hour >= 2
+  UNION ALL
+  SELECT plan_id, 'ramp_down', technology, year, week, hour, prev - gen, lim, lim - (prev - gen) FROM l WHERE hour >= 2
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_CAPACITY = f"""WITH {PLANS},
+a AS (
+  SELECT plan_id, 'capacity' AS rule, technology, year, CAST(NULL AS INT) AS week, CAST(NULL AS INT) AS hour,
+         cap AS lhs, exp_cap AS rhs, -abs(cap - exp_cap) AS slack FROM expected2
+  UNION ALL
+  SELECT plan_id, 'retirement', technology, year, NULL, NULL, ret, exp_ret, -abs(ret - exp_ret) FROM expected2
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_RETROFIT = f"""WITH {PLANS},
+a AS (
+  SELECT q.plan_id, 'retrofit' AS rule, q.technology, q.year, CAST(NULL AS INT) AS week, CAST(NULL AS INT) AS hour,
+         q.inv AS lhs, r.headroom_gw AS rhs, r.headroom_gw - q.inv AS slack
+  FROM q LEFT JOIN headroom r ON r.year = q.year WHERE q.technology = 'nuc_retrofit'
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_DEPLOYMENT = f"""WITH {PLANS},
+a AS (
+  SELECT q.plan_id, 'deployment' AS rule, q.technology, q.year, CAST(NULL AS INT) AS week, CAST(NULL AS INT) AS hour,
+         q.inv AS lhs, (SELECT min(deploy_speed_gw) FROM technology_params) AS rhs,
+         (SELECT min(deploy_speed_gw) FROM technology_params) - q.inv AS slack
+  FROM q WHERE q.technology = 'onshore'
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_LAKE_BUDGET = f"""WITH {PLANS},
+w AS (SELECT plan_id, technology, year, week, sum(gen) AS g FROM h WHERE technology = 'lake' GROUP BY ALL),
+a AS (
+  SELECT w.plan_id, 'lake_budget' AS rule, w.technology, w.year, w.week, CAST(NULL AS INT) AS hour,
+         w.g AS lhs, z.lake_gwh AS rhs, z.lake_gwh - w.g AS slack
+  FROM w LEFT JOIN z_lake z ON z.week = w.week
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_PUMPING = f"""WITH {PLANS},
+a AS (
+  SELECT plan_id, 'pumping' AS rule, technology, year, week, hour, pump AS lhs, cap AS rhs, cap - pump AS slack
+  FROM h WHERE technology = 'step'
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_WATER_BALANCE = f"""WITH {PLANS},
+a AS (
+  SELECT plan_id, 'water_balance' AS rule, technology, year, week, CAST(NULL AS INT) AS hour,
+         sum(gen) AS lhs, 0.8 * sum(pump) AS rhs, 0.8 * sum(pump) - sum(gen) AS slack
+  FROM h WHERE technology = 'step' GROUP BY plan_id, technology, year, week
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_RESERVOIR = f"""WITH {PLANS},
+l AS (
+  SELECT *, 15 * cap + coalesce(sum(0.8 * pump - gen) OVER (PARTITION BY plan_id, year, week ORDER BY hour
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS level
+  FROM h WHERE technology = 'step'
+),
+a AS (
+  SELECT plan_id, 'reservoir_floor' AS rule, technology, year, week, hour, level AS lhs, 0.0 AS rhs, level AS slack FROM l
+  UNION ALL
+  SELECT plan_id, 'reservoir_ceiling', technology, year, week, hour, level, 20 * cap, 20 * cap - level FROM l
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_RESERVES = f"""WITH {PLANS},
+t AS (
+  SELECT plan_id, year, week, hour,
+         sum(res) FILTER (WHERE technology IN ('coal', 'CCGT', 'TAC', 'lake', 'step', 'nuc_hist', 'nuc_retrofit',
+                                               'nuc_new')) AS r
+  FROM h GROUP BY plan_id, year, week, hour
+),
+a AS (
+  SELECT t.plan_id, 'reserves' AS rule, CAST(NULL AS VARCHAR) AS technology, t.year, t.week, t.hour,
+         t.r AS lhs, q.requirement_gw AS rhs, -abs(t.r - q.requirement_gw) AS slack
+  FROM t LEFT JOIN requirement q ON q.plan_id = t.plan_id AND q.year = t.year
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+AUDIT_BOUNDS = f"""WITH {PLANS},
+a AS (
+  SELECT plan_id, 'nonnegative' AS rule, technology, year, CAST(NULL AS INT) AS week, CAST(NULL AS INT) AS hour,
+         least(cap, inv, ret) AS lhs, 0.0 AS rhs, least(cap, inv, ret) AS slack FROM q WHERE n > 0
+  UNION ALL
+  SELECT plan_id, 'nonnegative', technology, year, week, hour, least(gen, res, pump), 0.0, least(gen, res, pump)
+  FROM h WHERE n > 0
+  UNION ALL
+  SELECT plan_id, 'ceiling', technology, year, NULL, NULL, cap, 200.0, 200.0 - cap
+  FROM q WHERE technology IN ('onshore', 'PV', 'coal', 'CCGT', 'TAC', 'nuc_retrofit', 'nuc_new')
+  UNION ALL
+  SELECT q.plan_id, 'exogenous', q.technology, q.year, NULL, NULL, q.cap, e.gw, -abs(q.cap - e.gw)
+  FROM q LEFT JOIN exogenous e ON e.year = q.year AND e.technology = q.technology
+  WHERE q.technology IN ('nuc_hist', 'river', 'lake', 'step')
+  UNION ALL
+  SELECT h.plan_id, 'river_output', h.technology, h.year, h.week, h.hour, h.gen, r.river_gw, -abs(h.gen - r.river_gw)
+  FROM h LEFT JOIN z_river r ON r.week = h.week AND r.hour = h.hour WHERE h.technology = 'river'
+  UNION ALL
+  SELECT q.plan_id, 'initial', q.technology, q.year, NULL, NULL, q.cap, p.initial_capacity_mw / 1000,
+         -abs(q.cap - p.initial_capacity_mw / 1000)
+  FROM q LEFT JOIN technology_params p USING (technology) WHERE q.year = 2015
+  UNION ALL
+  SELECT plan_id, 'nuc_new_2021', technology, year, NULL, NULL, inv, 1.6, inv - 1.6
+  FROM q WHERE technology = 'nuc_new' AND year = 2021
+)
+SELECT {AUDIT_COLUMNS} FROM a"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -556,4 +877,22 @@ def reference_sql() -> dict[str, str]:
         "reserve_rates": RESERVE_RATES,
         "hourly_ramps": HOURLY_RAMPS,
         "storage_level": STORAGE_LEVEL,
+        "scenario_costs": SCENARIO_COSTS,
+        "expected_capacity": EXPECTED_CAPACITY,
+        "available_generation": AVAILABLE_GENERATION,
+        "residual_load": RESIDUAL_LOAD,
+        "system_cost": SYSTEM_COST,
+        "audit_adequacy": AUDIT_ADEQUACY,
+        "audit_dispatchable": AUDIT_DISPATCHABLE,
+        "audit_renewables": AUDIT_RENEWABLES,
+        "audit_ramps": AUDIT_RAMPS,
+        "audit_capacity": AUDIT_CAPACITY,
+        "audit_retrofit": AUDIT_RETROFIT,
+        "audit_deployment": AUDIT_DEPLOYMENT,
+        "audit_lake_budget": AUDIT_LAKE_BUDGET,
+        "audit_pumping": AUDIT_PUMPING,
+        "audit_water_balance": AUDIT_WATER_BALANCE,
+        "audit_reservoir": AUDIT_RESERVOIR,
+        "audit_reserves": AUDIT_RESERVES,
+        "audit_bounds": AUDIT_BOUNDS,
     }

@@ -42,7 +42,16 @@ KEYS = {
     "reserve_rates": ["feed_id", "technology"],
     "hourly_ramps": ["plan_id", "technology", "year", "week", "hour"],
     "storage_level": ["plan_id", "year", "week", "hour"],
+    "scenario_costs": ["scenario_id", "year", "technology"],
+    "expected_capacity": ["plan_id", "technology", "period"],
+    "available_generation": ["plan_id", "technology", "year", "week", "hour"],
+    "residual_load": ["plan_id", "year", "week", "hour"],
+    "system_cost": ["plan_id"],
 }
+AUDIT_KEY = ["plan_id", "rule", "technology", "year", "week", "hour", "lhs"]
+for _name in ("adequacy", "dispatchable", "renewables", "ramps", "capacity", "retrofit", "deployment", "lake_budget",
+              "pumping", "water_balance", "reservoir", "reserves", "bounds"):
+    KEYS[f"audit_{_name}"] = AUDIT_KEY
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
