@@ -56,13 +56,18 @@ def approx_reserve_rates(errors: DataFrame, p: float = 0.99, accuracy: int = 100
         F.count("error_n").alias("n"))
 
 
+KERNEL_REACH = 9.0
+
+
 def error_density(errors: DataFrame, n_points: int = 512) -> DataFrame:
     """Gaussian kernel density on ``n_points`` evenly spaced points per group.
 
     Bandwidth is the rule of thumb 0.9 x min(sd, IQR / 1.34) x n^(-1/5), with
     the fall-backs sd, |first value| and 1.  Each value is expanded against the
-    fixed grid of points and the kernel averaged by (group, point); partial
-    aggregation keeps at most ``n_points`` rows per group and task in flight.
+    points within ``KERNEL_REACH`` bandwidths of it (farther terms are below
+    1e-17 of the kernel's peak, under the rounding of the sum) and the kernel
+    is summed by (group, point); partial aggregation keeps at most
+    ``n_points`` rows per group and task in flight.
     """
     v = errors.where(F.col("error_n").isNotNull()).select(*GROUP, "ts", F.col("error_n").alias("e"))
     q = F.percentile(F.col("e"), F.array(F.lit(0.25), F.lit(0.75)))
@@ -79,13 +84,18 @@ def error_density(errors: DataFrame, n_points: int = 512) -> DataFrame:
                          (F.col("lo") - 3 * F.col("bandwidth")).alias("x0"),
                          ((F.col("hi") - F.col("lo") + 6 * F.col("bandwidth")) / (n_points - 1)).alias("dx"))
     j = v.join(stats, GROUP, "inner")
+    reach = F.lit(KERNEL_REACH) * F.col("bandwidth")
+    first = F.greatest(F.lit(1), F.ceil((F.col("e") - reach - F.col("x0")) / F.col("dx")).cast("int") + 1)
+    last = F.least(F.lit(n_points), F.floor((F.col("e") + reach - F.col("x0")) / F.col("dx")).cast("int") + 1)
     pts = j.select(*GROUP, "e", "n", "bandwidth", "x0", "dx",
-                   F.explode(F.sequence(F.lit(1), F.lit(n_points))).alias("point"))
+                   F.explode(F.sequence(first, F.greatest(first, last))).alias("point"))
     x = F.col("x0") + (F.col("point") - 1) * F.col("dx")
     z = (x - F.col("e")) / F.col("bandwidth")
     phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi)) / F.col("bandwidth")
-    dens = pts.groupBy(*GROUP, "point").agg(
-        F.sum(phi).alias("_s"), F.max("n").alias("n"), F.max("bandwidth").alias("bandwidth"),
-        F.max(x).alias("x"))
-    return dens.select(*GROUP, F.col("point").cast("int"), "x", (F.col("_s") / F.col("n")).alias("density"),
-                       "bandwidth")
+    dens = pts.groupBy(*GROUP, "point").agg(F.sum(phi).alias("_s"))
+    every = stats.select(*GROUP, "n", "bandwidth", "x0", "dx",
+                         F.explode(F.sequence(F.lit(1), F.lit(n_points))).alias("point"))
+    out = every.join(dens, [*GROUP, "point"], "left")
+    x_out = F.col("x0") + (F.col("point") - 1) * F.col("dx")
+    return out.select(*GROUP, F.col("point").cast("int"), x_out.alias("x"),
+                      (F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("n")).alias("density"), "bandwidth")

@@ -68,7 +68,7 @@ def prepare_study_inputs(spark: SparkSession, data_dir: str, out_dir: str | None
     executor lost late in the job costs one stage, not the whole preparation.
     """
     out = _out_dir(spark, out_dir, "study-inputs")
-    s = Study(spark, data_dir, zone)
+    s = Study.shared(spark, data_dir, zone)
     if out:
         s.current.write.mode("overwrite").parquet(f"{out}/readings")
         s.__dict__["current"] = spark.read.parquet(f"{out}/readings")
@@ -110,7 +110,7 @@ def write_parameter_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     parameter and dialect.
     """
     out = _out_dir(spark, out_dir, "parameter-files")
-    s = Study(spark, data_dir)
+    s = Study.shared(spark, data_dir)
     parts = []
     for name, df in parameter_tables(s).items():
         for dialect in csv_io.DIALECTS:
@@ -142,7 +142,7 @@ def sweep_scenarios(spark: SparkSession, data_dir: str, zone: str = Z, store_dir
     dispatch) is flagged ``chosen``; results are stored per scenario when a
     store folder is given or a shared folder is configured.
     """
-    s = Study(spark, data_dir, zone)
+    s = Study.shared(spark, data_dir, zone)
     plans = s.plans.select("plan_id")
     pairs = plans.select("plan_id", F.inline(scenario_array())).withColumn(
         "scenario_id", F.concat_ws("_", *sc.AXIS_NAMES))
@@ -221,7 +221,7 @@ def plan_results(s: Study) -> DataFrame:
 
 def scenario_result_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write each scenario's plan results to its own partition and return what is stored."""
-    out = plan_results(Study(spark, data_dir))
+    out = plan_results(Study.shared(spark, data_dir))
     target = _out_dir(spark, store_dir, "plan-results")
     if target:
         result_store.write_scenario_results(out, target)
@@ -231,7 +231,7 @@ def scenario_result_store(spark: SparkSession, data_dir: str, store_dir: str | N
 
 def pending_scenarios(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """(scenario_id, plan_id) pairs of the sweep without a committed result in ``store_dir``."""
-    s = Study(spark, data_dir)
+    s = Study.shared(spark, data_dir)
     pairs = s.plans.select("plan_id", F.inline(scenario_array())).select(
         F.concat_ws("_", *sc.AXIS_NAMES).alias("scenario_id"), F.col("plan_id").cast("bigint"))
     if store_dir is None:

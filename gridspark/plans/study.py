@@ -52,6 +52,21 @@ class Study:
         self.stage_dir = f"{base.rstrip('/')}/study-{uuid.uuid4().hex}" if base else None
         self._staged = 0
 
+    _shared: dict = {}
+
+    @classmethod
+    def shared(cls, spark: SparkSession, data_dir: str, zone: str = domain.DEFAULT_ZONE) -> "Study":
+        """The session's study of ``data_dir``: queries of one session share its staged tables.
+
+        A study reads its raw tables as they are when first used; a folder
+        whose tables change while the session runs needs a new ``Study``.
+        """
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), zone)
+        study = cls._shared.get(key)
+        if study is None:
+            study = cls._shared[key] = cls(spark, data_dir, zone)
+        return study
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
