@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP = ["feed_id", "technology"]
@@ -43,10 +43,56 @@ def forecast_errors(aligned: DataFrame) -> DataFrame:
     return n2.select(*GROUP, "ts", "error", "error_n")
 
 
+def exact_quantile(df: DataFrame, keys: list[str], value: str, p: float,
+                   accuracy: int = 100_000, margin_ranks: float = 10.0) -> DataFrame:
+    """(keys..., quantile, n): exact, linearly interpolated quantile per group.
+
+    With sorted values x1..xn, h = (n - 1) p + 1 and the result is
+    x[floor(h)] + (h - floor(h)) (x[floor(h) + 1] - x[floor(h)]).  No group is
+    gathered whole: a quantile sketch brackets the two ranks needed, one
+    aggregation counts the values below the bracket, and only the values inside
+    it (about 2 x margin_ranks / accuracy of the group) are ranked exactly with
+    a window.  A group whose bracket misses a rank is computed directly
+    instead, so the result is exact for every group.
+    """
+    v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
+    m = margin_ranks / accuracy
+    probs = F.array(F.lit(max(p - m, 0.0)), F.lit(min(p + m, 1.0)))
+    stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                 F.percentile_approx("_x", probs, accuracy).alias("_br"))
+    h = (F.col("n") - 1) * F.lit(p) + 1
+    stats = stats.select(*keys, "n", h.alias("_h"), F.floor(h).cast("bigint").alias("_k1"),
+                         F.least(F.floor(h).cast("bigint") + 1, F.col("n")).alias("_k2"),
+                         F.col("_br").getItem(0).alias("_a"), F.col("_br").getItem(1).alias("_b"))
+    j = v.join(stats, keys, "inner")
+    inside = F.col("_x").between(F.col("_a"), F.col("_b"))
+    below = j.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_a")).alias("_below"))
+    vals = j.where(inside).groupBy(*keys, "_x").agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_k1").alias("_k1"), F.max("_k2").alias("_k2"))
+    w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    vals = vals.join(below, keys, "inner").withColumn("_end", F.col("_below") + F.sum("_c").over(w))
+    vals = vals.withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    hit = lambda k: F.max(F.when((F.col("_start") <= F.col(k)) & (F.col(k) <= F.col("_end")), F.col("_x")))
+    picked = vals.groupBy(*keys).agg(hit("_k1").alias("_x1"), hit("_k2").alias("_x2"))
+    res = stats.join(picked, keys, "left")
+    q = F.col("_x1") + (F.col("_h") - F.col("_k1")) * (F.col("_x2") - F.col("_x1"))
+    res = res.select(*keys, "n", q.alias("quantile"), (F.col("_x1").isNotNull() & F.col("_x2").isNotNull()).alias("_ok"))
+    good = res.where(F.col("_ok")).drop("_ok")
+    missed = res.where(~F.col("_ok")).select(*keys)
+    direct = v.join(missed, keys, "left_semi").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("_x", F.lit(p)).alias("quantile"))
+    return good.unionByName(direct)
+
+
 def reserve_rates(errors: DataFrame, p: float = 0.99) -> DataFrame:
-    """Exact, linearly interpolated quantile of the signed normalised error per group."""
-    return errors.groupBy(*GROUP).agg(
-        F.percentile(F.col("error_n"), F.lit(p)).alias("rate"), F.count("error_n").alias("n"))
+    """Exact, linearly interpolated quantile of the signed normalised error per group.
+
+    Groups with no error get a null rate and n = 0.
+    """
+    groups = errors.select(*GROUP).distinct()
+    q = exact_quantile(errors, GROUP, "error_n", p)
+    return groups.join(q, GROUP, "left").select(
+        *GROUP, F.col("quantile").alias("rate"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def approx_reserve_rates(errors: DataFrame, p: float = 0.99, accuracy: int = 10000) -> DataFrame:
@@ -70,11 +116,13 @@ def error_density(errors: DataFrame, n_points: int = 512) -> DataFrame:
     ``n_points`` rows per group and task in flight.
     """
     v = errors.where(F.col("error_n").isNotNull()).select(*GROUP, "ts", F.col("error_n").alias("e"))
-    q = F.percentile(F.col("e"), F.array(F.lit(0.25), F.lit(0.75)))
+    quartiles = [exact_quantile(v, GROUP, "e", p).select(*GROUP, F.col("quantile").alias(f"_q{i}"))
+                 for i, p in enumerate((0.25, 0.75))]
     stats = v.groupBy(*GROUP).agg(
-        F.count("e").alias("n"), F.stddev_samp("e").alias("sd"), q.alias("q"),
+        F.count("e").alias("n"), F.stddev_samp("e").alias("sd"),
         F.min("e").alias("lo"), F.max("e").alias("hi"), F.min_by("e", "ts").alias("first"))
-    iqr = F.col("q").getItem(1) - F.col("q").getItem(0)
+    stats = stats.join(quartiles[0], GROUP, "left").join(quartiles[1], GROUP, "left")
+    iqr = F.col("_q1") - F.col("_q0")
     m = F.least(F.col("sd"), iqr / 1.34)
     base = (F.when(m != 0, m).when(F.col("sd") != 0, F.col("sd"))
             .when(F.abs("first") != 0, F.abs("first")).otherwise(F.lit(1.0)))

@@ -62,16 +62,18 @@ def latest_revision(rows: DataFrame, keys: list[str], order_col: str,
     repeats count once, and remaining ties give the mean of ``means`` and the
     least of ``least``.
 
-    The window and the final aggregate share one hash partitioning on ``keys``,
-    so the whole step costs a single shuffle; a key holds only its own
-    revisions, so no partition grows with a hot zone or feed.
+    Exact repeats are removed first: ``distinct`` combines map-side, so any
+    number of copies of one row collapse before they move.  The window and the
+    final aggregate then share one hash partitioning on ``keys``, where a key
+    holds only its distinct revisions, so no partition grows with a hot zone,
+    feed or block of copies.
     """
     w = Window.partitionBy(*keys)
     latest = (
-        rows.withColumn("_latest", F.max(order_col).over(w))
+        rows.distinct()
+        .withColumn("_latest", F.max(order_col).over(w))
         .where(F.col(order_col) == F.col("_latest"))
         .drop("_latest")
-        .distinct()
     )
     return latest.groupBy(*keys).agg(
         *[F.min(c).alias(c) for c in least],

@@ -275,3 +275,21 @@ def test_screening_mix_against_brute_force(spark):
         best = min(techs, key=lambda t: (fixed[t] + var[t] * k * 365 / 42, t))
         want[best] += s[k - 1] - s[k]
     assert got == pytest.approx(want)
+
+
+def test_exact_quantile_matches_direct_percentile(spark):
+    import random
+
+    from gridspark.operators.forecast import exact_quantile
+
+    rnd = random.Random(5)
+    rows = [(g, float(round(rnd.gauss(0, 1), 2))) for g in range(4) for _ in range((g + 1) * 3000)]
+    rows += [(9, 1.0), (9, 1.0), (9, 2.0), (8, 3.0)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: (r.quantile, r.n) for r in exact_quantile(df, ["g"], "x", 0.99, accuracy=1000).collect()}
+    want = {r.g: (r.q, r.n) for r in df.groupBy("g").agg(F.percentile("x", F.lit(0.99)).alias("q"),
+                                                         F.count("x").alias("n")).collect()}
+    assert set(got) == set(want)
+    for g in want:
+        assert got[g][1] == want[g][1]
+        assert got[g][0] == pytest.approx(want[g][0], rel=1e-12, abs=1e-12)
