@@ -27,6 +27,11 @@ def sf_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    return f"{data_root}/odd"
+
+
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return f"{data_root}/sf0.001"

@@ -5,6 +5,7 @@ import pytest
 from gridspark.plans import queries as Q
 from gridspark.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows
+from tests.conftest import duck_views
 
 KEYS = {
     "ingest_meter_feed": ["feed_id", "ts"],
@@ -59,3 +60,18 @@ def test_query_matches_reference_sql(name, spark, sf_dir, duck):
     actual = getattr(Q, name)(spark, sf_dir).toPandas()
     expected = duck.execute(reference_sql()[name]).df()
     assert_same_rows(actual, expected, KEYS[name], rel=1e-7, abs_=1e-9)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duck_views(odd_dir)
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_query_matches_reference_sql_on_odd_rows(name, spark, odd_dir, odd_duck):
+    """The small tables with nulls, repeated rows and repeated keys."""
+    actual = getattr(Q, name)(spark, odd_dir).toPandas()
+    expected = odd_duck.execute(reference_sql()[name]).df()
+    assert_same_rows(actual, expected, KEYS[name], rel=1e-7, abs_=1e-9)
