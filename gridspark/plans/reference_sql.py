@@ -327,6 +327,39 @@ SELECT zone, scenario, year, annuity,
        CAST(row_number() OVER (PARTITION BY zone ORDER BY scenario DESC, year) AS INT) AS position
 FROM calibrated WHERE technology = 'onshore'"""
 
+# Every cost input fully joined, then spread over the zones of the load factors.
+CUBE = f"""{NUCLEAR},
+{COSTS},
+nat AS (
+  SELECT technology, year, co2_path, capex, fixed_om, fuel, efficiency, co2_price,
+         tp.co2_content, tp.lifetime_years
+  FROM (cost_wide FULL JOIN co2 USING (year))
+  FULL JOIN (SELECT technology, co2_content, lifetime_years FROM technology_params) tp USING (technology)
+),
+cube AS (
+  SELECT z.zone, n.year, n.technology, n.co2_path, n.capex, n.fixed_om, n.fuel, n.efficiency, n.co2_price,
+         n.co2_content, n.lifetime_years, lf.load_factor
+  FROM (SELECT DISTINCT zone FROM load_factors) z CROSS JOIN nat n
+  LEFT JOIN load_factors lf ON lf.zone = z.zone AND lf.technology = n.technology
+)"""
+
+COST_CUBE = f"""WITH {CUBE}
+SELECT * FROM cube"""
+
+LCOE_TABLE = f"""WITH {CUBE},
+lc AS (
+  SELECT zone, year, technology, co2_path, 8760 * load_factor AS hours,
+         CASE WHEN lifetime_years > 0 THEN capex * 0.08 / (1 - pow(1.08, -lifetime_years)) END + fixed_om
+           AS fixed_cost,
+         CASE WHEN efficiency <> 0 THEN (fuel + co2_content * co2_price) / efficiency END AS variable_cost,
+         CASE WHEN efficiency <> 0 THEN fuel / efficiency END AS variable_no_co2
+  FROM cube
+)
+SELECT zone, year, technology, co2_path, hours, fixed_cost, variable_cost,
+       variable_cost + CASE WHEN hours <> 0 THEN 1000 * fixed_cost / hours END AS lcoe,
+       variable_no_co2 + CASE WHEN hours <> 0 THEN 1000 * fixed_cost / hours END AS lcoe_no_co2
+FROM lc"""
+
 # Completed plant register.
 REGISTER = """
 units AS (SELECT DISTINCT * FROM plant_units QUALIFY count(*) OVER (PARTITION BY unit_id) = 1),
@@ -839,6 +872,26 @@ a AS (
 SELECT {AUDIT_COLUMNS} FROM a"""
 
 
+def _plan_audit_summary() -> str:
+    """The thirteen audits unioned, then counted per plan and rule."""
+    audits = [AUDIT_ADEQUACY, AUDIT_DISPATCHABLE, AUDIT_RENEWABLES, AUDIT_RAMPS, AUDIT_CAPACITY, AUDIT_RETROFIT,
+              AUDIT_DEPLOYMENT, AUDIT_LAKE_BUDGET, AUDIT_PUMPING, AUDIT_WATER_BALANCE, AUDIT_RESERVOIR,
+              AUDIT_RESERVES, AUDIT_BOUNDS]
+    union = "\nUNION ALL\n".join(f"SELECT plan_id, rule, slack, violated FROM ({a})" for a in audits)
+    return f"""WITH all_audits AS (
+{union}
+),
+per_rule AS (
+  SELECT plan_id, rule, count(*) AS checked, count(*) FILTER (WHERE violated) AS violated,
+         count(*) FILTER (WHERE violated IS NULL) AS unknown, min(slack) AS worst_slack
+  FROM all_audits GROUP BY plan_id, rule
+)
+SELECT *, max(violated) OVER (PARTITION BY plan_id) = 0 AS passes FROM per_rule"""
+
+
+PLAN_AUDIT_SUMMARY = _plan_audit_summary()
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -860,6 +913,8 @@ def reference_sql() -> dict[str, str]:
         "ingest_cost_sheets": INGEST_COST_SHEETS,
         "technology_annuities": TECHNOLOGY_ANNUITIES,
         "variable_costs": VARIABLE_COSTS,
+        "cost_cube": COST_CUBE,
+        "lcoe_table": LCOE_TABLE,
         "capex_milestones": CAPEX_MILESTONES,
         "calibrated_annuities": CALIBRATED_ANNUITIES,
         "onshore_annuity_series": ONSHORE_ANNUITY_SERIES,
@@ -895,4 +950,5 @@ def reference_sql() -> dict[str, str]:
         "audit_reservoir": AUDIT_RESERVOIR,
         "audit_reserves": AUDIT_RESERVES,
         "audit_bounds": AUDIT_BOUNDS,
+        "plan_audit_summary": PLAN_AUDIT_SUMMARY,
     }

@@ -48,6 +48,10 @@ KEYS = {
     "available_generation": ["plan_id", "technology", "year", "week", "hour"],
     "residual_load": ["plan_id", "year", "week", "hour"],
     "system_cost": ["plan_id"],
+    "cost_cube": ["zone", "year", "technology", "co2_path", "capex", "fixed_om", "fuel", "efficiency", "co2_price",
+                  "co2_content", "lifetime_years"],
+    "lcoe_table": ["zone", "year", "technology", "co2_path", "fixed_cost", "variable_cost"],
+    "plan_audit_summary": ["plan_id", "rule"],
 }
 AUDIT_KEY = ["plan_id", "rule", "technology", "year", "week", "hour", "lhs"]
 for _name in ("adequacy", "dispatchable", "renewables", "ramps", "capacity", "retrofit", "deployment", "lake_budget",
