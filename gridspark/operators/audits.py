@@ -60,13 +60,22 @@ def explode_slots(df: DataFrame) -> DataFrame:
     return df.select("*", F.inline(slot_array()))
 
 
+WEEK_KEYS = ["plan_id", "technology", "year", "week"]
+
+
 def hourly_plan_frame(quantities: DataFrame, plans: DataFrame, dispatch: DataFrame,
                       pumping: DataFrame) -> DataFrame:
     """(plan_id, scenario_id, demand, co2, technology, year, week, hour, capacity_gw,
-    generation_gw, reserve_gw, pumping_gw, n_facts) on the full hourly grid.
+    generation_gw, reserve_gw, pumping_gw, n_facts, prev_generation_gw,
+    level_start_gwh, level_end_gwh) on the full hourly grid.
 
     Pumping is booked on the ``step`` rows.  ``n_facts`` counts the plan rows
     behind a grid point, so rules that only test rows present can tell.
+    ``prev_generation_gw`` is the same technology's generation the hour
+    before within the week (null at hour 1); the reservoir levels are set on
+    ``step`` rows only.  Both come from one window over (plan, technology,
+    year, week), which reuses the shuffle that densifies the grid, so the
+    ramp and reservoir audits read them without shuffling the frame again.
     """
     q = quantities.join(plans.select("plan_id", "scenario_id", "demand", "co2"), "plan_id", "left")
     grid = explode_slots(q.select("plan_id", "scenario_id", "demand", "co2", "technology", "year", "capacity_gw"))
@@ -77,9 +86,12 @@ def hourly_plan_frame(quantities: DataFrame, plans: DataFrame, dispatch: DataFra
                        F.lit(None).cast("double").alias("generation_gw"),
                        F.lit(None).cast("double").alias("reserve_gw"), "pumping_gw",
                        F.lit(1.0).alias("n_facts")))
-    return densify(grid, facts, ["plan_id", "technology", "year", "week", "hour"],
-                   ["generation_gw", "reserve_gw", "pumping_gw", "n_facts"],
-                   carry=["scenario_id", "demand", "co2", "capacity_gw"])
+    frame = densify(grid, facts, [*WEEK_KEYS, "hour"], ["generation_gw", "reserve_gw", "pumping_gw", "n_facts"],
+                    carry=["scenario_id", "demand", "co2", "capacity_gw"], cluster=WEEK_KEYS)
+    frame = frame.withColumn("prev_generation_gw", F.lag("generation_gw").over(_week_window()))
+    lv = reservoir_levels(frame)
+    step = F.col("technology") == "step"
+    return lv.withColumns({c: F.when(step, F.col(c)) for c in ("level_start_gwh", "level_end_gwh")})
 
 
 @dataclass
@@ -135,7 +147,7 @@ def audit_renewables(a: AuditInputs) -> DataFrame:
 
 
 def _week_window() -> Window:
-    return Window.partitionBy("plan_id", "technology", "year", "week").orderBy("hour")
+    return Window.partitionBy(*WEEK_KEYS).orderBy("hour")
 
 
 def audit_ramps(a: AuditInputs, missing_rate: float | None = 0.0) -> DataFrame:
@@ -147,7 +159,7 @@ def audit_ramps(a: AuditInputs, missing_rate: float | None = 0.0) -> DataFrame:
     h = a.hourly.where(F.col("technology").isin(*domain.DISPATCHABLE))
     rate = F.col("ramp_rate") if missing_rate is None else F.coalesce(F.col("ramp_rate"), F.lit(missing_rate))
     j = h.join(F.broadcast(a.params.select("technology", "ramp_rate")), "technology", "left")
-    j = j.withColumn("_prev", F.lag("generation_gw").over(_week_window())).where(F.col("hour") >= 2)
+    j = j.withColumnRenamed("prev_generation_gw", "_prev").where(F.col("hour") >= 2)
     rhs = F.col("capacity_gw") * rate
     up = audit_rows(j, "ramp_up", "le", F.col("generation_gw") - F.col("_prev"), rhs)
     down = audit_rows(j, "ramp_down", "le", F.col("_prev") - F.col("generation_gw"), rhs)
@@ -220,7 +232,9 @@ def reservoir_levels(frame: DataFrame, hours: int = domain.RESERVOIR_HOURS,
 
 
 def audit_reservoir(a: AuditInputs, hours: int = domain.RESERVOIR_HOURS) -> DataFrame:
-    lv = reservoir_levels(a.hourly.where(F.col("technology") == "step"), hours=hours)
+    lv = a.hourly.where(F.col("technology") == "step")
+    if hours != domain.RESERVOIR_HOURS:
+        lv = reservoir_levels(lv, hours=hours)
     floor = audit_rows(lv, "reservoir_floor", "ge", "level_start_gwh", F.lit(0.0))
     ceil = audit_rows(lv, "reservoir_ceiling", "le", "level_start_gwh", F.lit(float(hours)) * F.col("capacity_gw"))
     return floor.unionByName(ceil)

@@ -77,19 +77,26 @@ def plan_grid(plans: DataFrame, technologies, with_period: bool = True) -> DataF
 
 
 def densify(grid: DataFrame, facts: DataFrame, keys: list[str], sums: list[str],
-            carry: list[str] = ()) -> DataFrame:
+            carry: list[str] = (), cluster: list[str] | None = None) -> DataFrame:
     """Sum ``sums`` of ``facts`` onto every key of ``grid``; a missing fact counts 0.
 
     Grid and facts are unioned and aggregated once, instead of joined: one
     shuffle, and map-side partial aggregation collapses repeated fact rows
     before they move, however many copies one key holds.  Fact keys outside
     the grid are dropped.  ``carry`` columns come from the grid rows.
+
+    ``cluster``, a prefix of ``keys``, hash-partitions the shuffle on those
+    columns only, so that a window over them that follows reuses it instead
+    of shuffling again (grid and fact rows rarely meet before the shuffle,
+    so little map-side combining is given up).
     """
     g = grid.select(*keys, *carry, F.lit(True).alias("_in_grid"),
                     *[F.lit(0.0).alias(s) for s in sums])
     f = facts.select(*keys, *[F.lit(None).alias(c) for c in carry], F.lit(False).alias("_in_grid"),
                      *[F.coalesce(F.col(s).cast("double"), F.lit(0.0)).alias(s) for s in sums])
     u = g.unionByName(f)
+    if cluster:
+        u = u.repartition(*cluster)
     agg = u.groupBy(*keys).agg(F.max("_in_grid").alias("_in_grid"),
                                *[F.max(c).alias(c) for c in carry],
                                *[F.sum(s).alias(s) for s in sums])

@@ -35,7 +35,8 @@ class Study:
 
     ``stage`` cuts lineage at intermediates that several branches of a plan
     share (current readings, zone lookups, the hourly plan frame, forecast
-    errors): with a shared folder configured on the session
+    errors, and the small fleet tables every audit meets: exogenous
+    capacities, retrofit headroom, expected capacity, reserve requirement): with a shared folder configured on the session
     (``spark.checkpoint.dir``) they are written there once as Parquet and read
     back, so a query that uses them many times reads them instead of
     recomputing their shuffles, and a lost executor costs only the work after
@@ -127,7 +128,7 @@ class Study:
 
     @cached_property
     def lake_inflows(self) -> DataFrame:
-        return ts.seasonal_lake_inflows(self.current)
+        return self.stage(ts.seasonal_lake_inflows(self.current))
 
     @cached_property
     def vre_factors(self) -> DataFrame:
@@ -182,11 +183,11 @@ class Study:
 
     @cached_property
     def exogenous(self) -> DataFrame:
-        return fl.exogenous_capacities(self.surviving, self.params)
+        return self.stage(fl.exogenous_capacities(self.surviving, self.params))
 
     @cached_property
     def headroom(self) -> DataFrame:
-        return fl.retrofit_headroom(self.exogenous)
+        return self.stage(fl.retrofit_headroom(self.exogenous))
 
     @cached_property
     def outlook(self) -> DataFrame:
@@ -232,11 +233,11 @@ class Study:
 
     @cached_property
     def expected(self) -> DataFrame:
-        return fl.expected_capacity(self.quantities, self.params)
+        return self.stage(fl.expected_capacity(self.quantities, self.params))
 
     @cached_property
     def requirement(self) -> DataFrame:
-        return fl.reserve_requirement(self.plan_capacity, self.params)
+        return self.stage(fl.reserve_requirement(self.plan_capacity, self.params))
 
     # zone-of-reference lookups, each bounded by the calendar
     @cached_property
