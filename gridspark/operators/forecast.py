@@ -43,45 +43,61 @@ def forecast_errors(aligned: DataFrame) -> DataFrame:
     return n2.select(*GROUP, "ts", "error", "error_n")
 
 
-def exact_quantile(df: DataFrame, keys: list[str], value: str, p: float,
-                   accuracy: int = 100_000, margin_ranks: float = 10.0) -> DataFrame:
-    """(keys..., quantile, n): exact, linearly interpolated quantile per group.
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
+                    accuracy: int = 100_000, margin_ranks: float = 10.0) -> DataFrame:
+    """(keys..., n, quantiles): exact, linearly interpolated quantiles per group,
+    ``quantiles[i]`` for probability ``ps[i]``; null values are ignored.
 
-    With sorted values x1..xn, h = (n - 1) p + 1 and the result is
+    With sorted values x1..xn, h = (n - 1) p + 1 and the quantile is
     x[floor(h)] + (h - floor(h)) (x[floor(h) + 1] - x[floor(h)]).  No group is
-    gathered whole: a quantile sketch brackets the two ranks needed, one
-    aggregation counts the values below the bracket, and only the values inside
-    it (about 2 x margin_ranks / accuracy of the group) are ranked exactly with
-    a window.  A group whose bracket misses a rank is computed directly
-    instead, so the result is exact for every group.
+    gathered whole: one quantile sketch brackets the two ranks each p needs,
+    one aggregation counts the values below each bracket, and only the values
+    inside a bracket (about 2 x margin_ranks / accuracy of the group per p) are
+    ranked exactly with a window.  All probabilities share these passes.  A
+    (group, p) whose bracket misses a rank is computed directly instead, so
+    the result is exact for every group.
     """
     v = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_x"))
     m = margin_ranks / accuracy
-    probs = F.array(F.lit(max(p - m, 0.0)), F.lit(min(p + m, 1.0)))
+    edges = [e for p in ps for e in (max(p - m, 0.0), min(p + m, 1.0))]
     stats = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile_approx("_x", probs, accuracy).alias("_br"))
-    h = (F.col("n") - 1) * F.lit(p) + 1
-    stats = stats.select(*keys, "n", h.alias("_h"), F.floor(h).cast("bigint").alias("_k1"),
-                         F.least(F.floor(h).cast("bigint") + 1, F.col("n")).alias("_k2"),
-                         F.col("_br").getItem(0).alias("_a"), F.col("_br").getItem(1).alias("_b"))
-    j = v.join(stats, keys, "inner")
+                                 F.percentile_approx("_x", F.array(*map(F.lit, edges)), accuracy).alias("_br"))
+    per_p = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p"),
+                               F.col("_br").getItem(2 * i).alias("_a"), F.col("_br").getItem(2 * i + 1).alias("_b"))
+                      for i, p in enumerate(ps)])
+    h = (F.col("n") - 1) * F.col("_p") + 1
+    brackets = stats.select(*keys, "n", F.inline(per_p)).select(
+        *keys, "n", "_i", h.alias("_h"), F.floor(h).cast("bigint").alias("_k1"),
+        F.least(F.floor(h).cast("bigint") + 1, F.col("n")).alias("_k2"), "_a", "_b")
+    j = v.join(brackets, keys, "inner")
     inside = F.col("_x").between(F.col("_a"), F.col("_b"))
-    below = j.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_a")).alias("_below"))
-    vals = j.where(inside).groupBy(*keys, "_x").agg(
+    below = j.groupBy(*keys, "_i").agg(F.count_if(F.col("_x") < F.col("_a")).alias("_below"))
+    vals = j.where(inside).groupBy(*keys, "_i", "_x").agg(
         F.count(F.lit(1)).alias("_c"), F.max("_k1").alias("_k1"), F.max("_k2").alias("_k2"))
-    w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    vals = vals.join(below, keys, "inner").withColumn("_end", F.col("_below") + F.sum("_c").over(w))
+    w = Window.partitionBy(*keys, "_i").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    vals = vals.join(below, [*keys, "_i"], "inner").withColumn("_end", F.col("_below") + F.sum("_c").over(w))
     vals = vals.withColumn("_start", F.col("_end") - F.col("_c") + 1)
     hit = lambda k: F.max(F.when((F.col("_start") <= F.col(k)) & (F.col(k) <= F.col("_end")), F.col("_x")))
-    picked = vals.groupBy(*keys).agg(hit("_k1").alias("_x1"), hit("_k2").alias("_x2"))
-    res = stats.join(picked, keys, "left")
+    picked = vals.groupBy(*keys, "_i").agg(hit("_k1").alias("_x1"), hit("_k2").alias("_x2"))
+    res = brackets.join(picked, [*keys, "_i"], "left")
     q = F.col("_x1") + (F.col("_h") - F.col("_k1")) * (F.col("_x2") - F.col("_x1"))
-    res = res.select(*keys, "n", q.alias("quantile"), (F.col("_x1").isNotNull() & F.col("_x2").isNotNull()).alias("_ok"))
-    good = res.where(F.col("_ok")).drop("_ok")
-    missed = res.where(~F.col("_ok")).select(*keys)
-    direct = v.join(missed, keys, "left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("_x", F.lit(p)).alias("quantile"))
-    return good.unionByName(direct)
+    res = res.select(*keys, "n", "_i", q.alias("_q"), (F.col("_x1").isNotNull() & F.col("_x2").isNotNull()).alias("_ok"))
+    missed = res.where(~F.col("_ok")).select(*keys, "_i")
+    direct = v.join(missed.select(*keys).distinct(), keys, "left_semi").groupBy(*keys).agg(
+        F.percentile("_x", F.array(*[F.lit(float(p)) for p in ps])).alias("_all"))
+    direct = missed.join(direct, keys, "inner").select(*keys, "_i", F.col("_all").getItem(F.col("_i")).alias("_d"))
+    res = res.join(direct, [*keys, "_i"], "left").select(
+        *keys, "n", "_i", F.when(F.col("_ok"), F.col("_q")).otherwise(F.col("_d")).alias("_q"))
+    return res.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_q"))), lambda e: e["_q"]).alias("quantiles"))
+
+
+def exact_quantile(df: DataFrame, keys: list[str], value: str, p: float,
+                   accuracy: int = 100_000, margin_ranks: float = 10.0) -> DataFrame:
+    """(keys..., quantile, n): the exact, linearly interpolated ``p`` quantile per group."""
+    q = exact_quantiles(df, keys, value, [p], accuracy, margin_ranks)
+    return q.select(*keys, "n", F.col("quantiles").getItem(0).alias("quantile"))
 
 
 def reserve_rates(errors: DataFrame, p: float = 0.99) -> DataFrame:
@@ -116,12 +132,12 @@ def error_density(errors: DataFrame, n_points: int = 512) -> DataFrame:
     ``n_points`` rows per group and task in flight.
     """
     v = errors.where(F.col("error_n").isNotNull()).select(*GROUP, "ts", F.col("error_n").alias("e"))
-    quartiles = [exact_quantile(v, GROUP, "e", p).select(*GROUP, F.col("quantile").alias(f"_q{i}"))
-                 for i, p in enumerate((0.25, 0.75))]
+    quartiles = exact_quantiles(v, GROUP, "e", [0.25, 0.75]).select(
+        *GROUP, F.col("quantiles").getItem(0).alias("_q0"), F.col("quantiles").getItem(1).alias("_q1"))
     stats = v.groupBy(*GROUP).agg(
         F.count("e").alias("n"), F.stddev_samp("e").alias("sd"),
         F.min("e").alias("lo"), F.max("e").alias("hi"), F.min_by("e", "ts").alias("first"))
-    stats = stats.join(quartiles[0], GROUP, "left").join(quartiles[1], GROUP, "left")
+    stats = stats.join(quartiles, GROUP, "left")
     iqr = F.col("_q1") - F.col("_q0")
     m = F.least(F.col("sd"), iqr / 1.34)
     base = (F.when(m != 0, m).when(F.col("sd") != 0, F.col("sd"))

@@ -293,3 +293,22 @@ def test_exact_quantile_matches_direct_percentile(spark):
     for g in want:
         assert got[g][1] == want[g][1]
         assert got[g][0] == pytest.approx(want[g][0], rel=1e-12, abs=1e-12)
+
+
+def test_exact_quantiles_share_one_pass_and_match_direct_percentiles(spark):
+    import random
+
+    from gridspark.operators.forecast import exact_quantiles
+
+    rnd = random.Random(11)
+    ps = [0.25, 0.75, 0.99]
+    rows = [(g, float(round(rnd.gauss(0, 1), 1))) for g in range(3) for _ in range((g + 1) * 2500)]
+    rows += [(7, 4.0), (8, 1.0), (8, 1.0), (8, 2.0), (9, None), (9, -3.0), (9, 5.5)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r.g: (r.quantiles, r.n) for r in exact_quantiles(df, ["g"], "x", ps, accuracy=50).collect()}
+    want = {r.g: (r.q, r.n) for r in df.groupBy("g").agg(
+        F.percentile("x", F.array(*[F.lit(p) for p in ps])).alias("q"), F.count("x").alias("n")).collect()}
+    assert set(got) == set(want)
+    for g in want:
+        assert got[g][1] == want[g][1]
+        assert got[g][0] == pytest.approx(want[g][0], rel=1e-12, abs=1e-12)
