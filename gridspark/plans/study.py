@@ -35,8 +35,9 @@ class Study:
 
     ``stage`` cuts lineage at intermediates that several branches of a plan
     share (current readings, zone lookups, the hourly plan frame, forecast
-    errors, and the small fleet tables every audit meets: exogenous
-    capacities, retrofit headroom, expected capacity, reserve requirement): with a shared folder configured on the session
+    errors, the small fleet tables every audit meets: exogenous capacities,
+    retrofit headroom, expected capacity, reserve requirement, and the
+    per-plan audit summary and system cost that plan choice reads): with a shared folder configured on the session
     (``spark.checkpoint.dir``) they are written there once as Parquet and read
     back, so a query that uses them many times reads them instead of
     recomputing their shuffles, and a lost executor costs only the work after
@@ -280,7 +281,7 @@ class Study:
 
     @cached_property
     def audit_summary(self) -> DataFrame:
-        return au.plan_audit_summary(self.audits)
+        return self.stage(au.plan_audit_summary(self.audits))
 
     @cached_property
     def year_caps(self) -> DataFrame:
@@ -306,4 +307,4 @@ class Study:
 
     @cached_property
     def system_cost(self) -> DataFrame:
-        return di.system_cost(self.plan_capacity, self.plan_dispatch, self.plans, self.plan_costs)
+        return self.stage(di.system_cost(self.plan_capacity, self.plan_dispatch, self.plans, self.plan_costs))
