@@ -85,7 +85,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, ps: list[float],
     missed = res.where(~F.col("_ok")).select(*keys, "_i")
     direct = v.join(missed.select(*keys).distinct(), keys, "left_semi").groupBy(*keys).agg(
         F.percentile("_x", F.array(*[F.lit(float(p)) for p in ps])).alias("_all"))
-    direct = missed.join(direct, keys, "inner").select(*keys, "_i", F.col("_all").getItem(F.col("_i")).alias("_d"))
+    direct = missed.join(direct, keys, "inner").select(*keys, "_i", F.element_at("_all", F.col("_i") + 1).alias("_d"))
     res = res.join(direct, [*keys, "_i"], "left").select(
         *keys, "n", "_i", F.when(F.col("_ok"), F.col("_q")).otherwise(F.col("_d")).alias("_q"))
     return res.groupBy(*keys).agg(
