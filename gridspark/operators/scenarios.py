@@ -79,6 +79,38 @@ def scenario_costs(scenarios: DataFrame, annuities: DataFrame, costs: DataFrame,
                     (overridden & F.col("_cal").isNull()).alias("override_missing"))
 
 
+def cost_axis() -> F.Column:
+    """The scenario axis a technology's fixed cost depends on, or ``none``."""
+    t = F.col("technology")
+    return (F.when(t.isin(*domain.VRE), F.lit("renewables")).when(t == "nuc_retrofit", F.lit("retrofit"))
+            .when(t == "nuc_new", F.lit("new_nuclear")).otherwise(F.lit("none")))
+
+
+def plan_fixed_costs(pairs: DataFrame, capacity: DataFrame, costs: DataFrame) -> DataFrame:
+    """(plan_id, scenario_id, fixed_meur): sum of capacity x fixed cost over
+    technologies and years, for each (plan, scenario) pair.
+
+    ``pairs`` carries plan_id, scenario_id and the five labels; ``capacity``
+    is (plan_id, technology, year, cap); ``costs`` is ``scenario_costs``.  A
+    technology's fixed cost depends on a scenario through one label at most,
+    so each plan is summed once per (axis, label) - at most 12 parts - instead
+    of once per scenario, and each pair adds up its four parts from a small
+    per-plan map in one join.  Null products are skipped; a pair whose
+    products are all null, or that has no capacity row, gets null.
+    """
+    by_label = costs.select("year", "technology", "fixed_cost", *scenario_labels()).select(
+        "year", "technology", cost_axis().alias("_axis"), override_label().alias("_label"), "fixed_cost")
+    by_label = by_label.groupBy("year", "technology", "_axis", "_label").agg(F.max("fixed_cost").alias("fixed_cost"))
+    parts = capacity.join(F.broadcast(by_label), ["year", "technology"], "inner").groupBy(
+        "plan_id", "_axis", "_label").agg(F.sum(F.col("cap") * F.col("fixed_cost")).alias("_s"))
+    per_plan = parts.groupBy("plan_id").agg(F.map_from_entries(F.collect_list(F.struct(
+        F.concat_ws(":", "_axis", "_label"), "_s"))).alias("_parts"))
+    keys = [F.lit("none"), *[F.concat(F.lit(f"{a}:"), F.col(a)) for a in ("renewables", "retrofit", "new_nuclear")]]
+    vals = [F.try_element_at("_parts", k) for k in keys]
+    total = F.when(F.coalesce(*vals).isNotNull(), sum(F.coalesce(v, F.lit(0.0)) for v in vals))
+    return pairs.join(per_plan, "plan_id", "left").select("plan_id", "scenario_id", total.alias("fixed_meur"))
+
+
 def pending_pairs(pairs: DataFrame, committed: DataFrame) -> DataFrame:
     """(scenario_id, plan_id) pairs with no committed result, for an incremental rerun."""
     return pairs.join(committed.select("scenario_id", "plan_id").distinct(), ["scenario_id", "plan_id"], "left_anti")

@@ -147,12 +147,9 @@ def sweep_scenarios(spark: SparkSession, data_dir: str, zone: str = Z, store_dir
     pairs = plans.select("plan_id", F.inline(scenario_array())).withColumn(
         "scenario_id", F.concat_ws("_", *sc.AXIS_NAMES))
 
-    # fixed cost per plan and scenario (scenario costs are a bounded 432 x 36 x 11 table)
-    costs = s.scenario_costs()
+    # fixed cost per plan and scenario, summed per cost label rather than per scenario
     cap = s.plan_capacity.groupBy("plan_id", "technology", "year").agg(F.sum("capacity_gw").alias("cap"))
-    fixed = cap.join(F.broadcast(costs.select("scenario_id", "year", "technology", "fixed_cost")),
-                     ["year", "technology"], "inner").groupBy("plan_id", "scenario_id").agg(
-        F.sum(F.col("cap") * F.col("fixed_cost")).alias("fixed_meur"))
+    fixed = sc.plan_fixed_costs(pairs, cap, s.scenario_costs())
 
     # variable cost of the plan's own dispatch per CO2 path
     scale = domain.DAYS_PER_YEAR / (domain.N_WEEKS * 7) / 1000.0

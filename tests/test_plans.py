@@ -171,3 +171,47 @@ def test_pending_pairs_shrink_as_results_commit(spark, sf_dir, tmp_path):
     done = all_pairs.where(F.col("scenario_id").startswith("DEC_")).withColumn("cost", F.lit(1.0))
     result_store.write_scenario_results(done, store)
     assert jobs.pending_scenarios(spark, sf_dir, store).count() == n - done.count()
+
+
+def _fixed_by_brute_force(pairs, cap, costs):
+    per_scenario = cap.join(costs.select("scenario_id", "year", "technology", "fixed_cost"),
+                            ["year", "technology"], "inner").groupBy("plan_id", "scenario_id").agg(
+        F.sum(F.col("cap") * F.col("fixed_cost")).alias("fixed_meur"))
+    return pairs.select("plan_id", "scenario_id").join(per_scenario, ["plan_id", "scenario_id"], "left")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fixed_cost_by_label_equals_the_per_scenario_sum(spark, data_root, folder):
+    from gridspark.operators import scenarios as sc
+    from gridspark.plans.study import Study
+
+    s = Study(spark, f"{data_root}/{folder}")
+    pairs = s.plans.select("plan_id", F.inline(jobs.scenario_array())).withColumn(
+        "scenario_id", F.concat_ws("_", *sc.AXIS_NAMES))
+    cap = s.plan_capacity.groupBy("plan_id", "technology", "year").agg(F.sum("capacity_gw").alias("cap"))
+    costs = s.scenario_costs()
+    got = sc.plan_fixed_costs(pairs, cap, costs).toPandas()
+    want = _fixed_by_brute_force(pairs, cap, costs).toPandas()
+    assert_same_rows(got, want, ["plan_id", "scenario_id"], rel=1e-9)
+
+
+def test_fixed_cost_by_label_keeps_null_semantics(spark):
+    from gridspark.operators import scenarios as sc
+
+    # made-up costs: one renewables label has no onshore cost, coal costs are fixed
+    costs = spark.createDataFrame(
+        [(f"D_{r}_c_40_n", 2015, t, c) for r, t, c in
+         [("low", "onshore", 2.0), ("high", "onshore", None), ("low", "coal", 3.0), ("high", "coal", 3.0)]],
+        "scenario_id string, year int, technology string, fixed_cost double")
+    pairs = spark.createDataFrame(
+        [(p, f"D_{r}_c_40_n", "D", r, "c", "40", "n") for p in (1, 2, 3) for r in ("low", "high")],
+        "plan_id bigint, scenario_id string, demand string, renewables string, co2 string, retrofit string, "
+        "new_nuclear string")
+    # plan 1 has onshore only, plan 2 onshore and coal, plan 3 no capacity rows
+    cap = spark.createDataFrame([(1, "onshore", 2015, 5.0), (2, "onshore", 2015, 1.0), (2, "coal", 2015, 4.0)],
+                                "plan_id bigint, technology string, year int, cap double")
+    got = {(r.plan_id, r.scenario_id): r.fixed_meur for r in sc.plan_fixed_costs(pairs, cap, costs).collect()}
+    want = {(r.plan_id, r.scenario_id): r.fixed_meur for r in _fixed_by_brute_force(pairs, cap, costs).collect()}
+    assert got == pytest.approx(want)
+    assert got[(1, "D_high_c_40_n")] is None and got[(2, "D_high_c_40_n")] == pytest.approx(12.0)
+    assert got[(3, "D_low_c_40_n")] is None
