@@ -1,0 +1,67 @@
+"""Merit-order dispatch against a slot-by-slot loop over the study's own inputs.
+
+The loop reads the hydro remainder, the available generation, the variable
+costs of each plan's CO2 path and the reserve requirement from their own
+queries, and loads and books reserve exactly as the rule states, one slot at
+a time.
+"""
+
+import math
+from collections import defaultdict
+
+import pytest
+
+from gridspark.functions import domain
+from gridspark.plans import queries as Q
+
+
+def _loop(spark, data_dir):
+    plans = {r.plan_id: r.scenario_id.split("_")[2] for r in spark.read.parquet(
+        f"{data_dir}/plan_capacity.parquet").groupBy("plan_id").agg({"scenario_id": "min"}).withColumnRenamed(
+        "min(scenario_id)", "scenario_id").collect()}
+    cost = {(r.year, r.technology, r.co2_path): r.variable_cost for r in Q.variable_costs(spark, data_dir).collect()}
+    req = {(r.plan_id, r.year): r.requirement_gw for r in Q.reserve_requirement(spark, data_dir).collect()}
+    avail = defaultdict(dict)
+    for r in Q.available_generation(spark, data_dir).where(
+            f"technology IN ({', '.join(repr(t) for t in domain.MERIT_ORDER)})").collect():
+        avail[(r.plan_id, r.year, r.week, r.hour)][r.technology] = r.available_gw
+    out = {}
+    for h in Q.allocate_hydro(spark, data_dir).collect():
+        slot = (h.plan_id, h.year, h.week, h.hour)
+        R, need = h.remaining_gw, req.get((h.plan_id, h.year))
+        cands = [(t, avail[slot].get(t), cost.get((h.year, t, plans[h.plan_id]))) for t in domain.MERIT_ORDER]
+        gen, cum = {}, 0.0
+        for t, a, c in sorted(cands, key=lambda x: (x[2] is None, x[2] or 0.0, x[0])):
+            gen[t] = None if R is None or a is None else min(max(R - cum, 0.0), a)
+            cum += a if a is not None else 0.0
+        head = {t: (None if a is None or gen[t] is None else a - gen[t]) for t, a, _ in cands}
+        res, cum = {}, 0.0
+        for t, a, c in sorted(cands, key=lambda x: (x[2] is None, x[2] or 0.0, x[0]), reverse=True):
+            res[t] = None if need is None or head[t] is None else min(max(need - cum, 0.0), head[t])
+            cum += head[t] if head[t] is not None else 0.0
+        loaded = [c for t, a, c in cands if gen[t] is not None and gen[t] > 0 and c is not None]
+        marginal = max(loaded) if loaded else None
+        given = [a for _, a, _ in cands if a is not None]
+        short = None if R is None or not given else max(R - sum(given), 0.0)
+        for t, _, _ in cands:
+            out[(*slot[:1], t, *slot[1:])] = (gen[t], res[t], marginal, short)
+    return out
+
+
+def _close(a, b):
+    if a is None or b is None or (isinstance(a, float) and math.isnan(a)):
+        return a is None and b is None
+    return a == pytest.approx(b, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merit_order_matches_a_slot_by_slot_loop(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    want = _loop(spark, d)
+    got = {(r.plan_id, r.technology, r.year, r.week, r.hour): (r.generation_gw, r.reserve_gw, r.marginal_cost,
+                                                               r.shortfall_gw)
+           for r in Q.merit_order_dispatch(spark, d).collect()}
+    assert set(got) == set(want)
+    assert any(v[0] for v in want.values()) and any(v[1] for v in want.values())
+    bad = [(k, got[k], want[k]) for k in want if not all(_close(x, y) for x, y in zip(got[k], want[k]))]
+    assert not bad, bad[:5]
