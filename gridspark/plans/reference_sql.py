@@ -891,6 +891,28 @@ SELECT *, max(violated) OVER (PARTITION BY plan_id) = 0 AS passes FROM per_rule"
 
 PLAN_AUDIT_SUMMARY = _plan_audit_summary()
 
+# Per scenario of the grid: the cheapest plan that passes every audit and has a cost.
+CHEAPEST_PASSING_PLAN = f"""WITH summ AS (SELECT * FROM ({PLAN_AUDIT_SUMMARY})),
+cost AS (SELECT * FROM ({SYSTEM_COST})),
+grid AS (
+  SELECT d || '_' || r || '_' || c || '_' || t || '_' || n AS scenario_id
+  FROM (VALUES ('DEC'), ('DIV'), ('EFF'), ('SOB')) a(d), (VALUES ('low'), ('high')) b(r),
+       (VALUES ('low'), ('medium'), ('high')) cc(c),
+       (VALUES ('40'), ('50'), ('60'), ('70'), ('80'), ('90')) tt(t), (VALUES ('low'), ('medium'), ('high')) nn(n)
+),
+pairs AS (SELECT DISTINCT scenario_id, plan_id FROM plan_capacity),
+ok AS (SELECT plan_id FROM summ GROUP BY plan_id HAVING bool_and(passes)),
+ranked AS (
+  SELECT p.scenario_id, p.plan_id, c.cost_meur,
+         row_number() OVER (PARTITION BY p.scenario_id ORDER BY c.cost_meur, p.plan_id) AS rk
+  FROM pairs p JOIN ok USING (plan_id) JOIN cost c USING (plan_id) WHERE c.cost_meur IS NOT NULL
+)
+SELECT g.scenario_id, CAST(r.plan_id AS BIGINT) AS plan_id, r.cost_meur,
+       CASE WHEN r.plan_id IS NOT NULL THEN 'chosen'
+            WHEN EXISTS (SELECT 1 FROM pairs p WHERE p.scenario_id = g.scenario_id) THEN 'none_passes'
+            ELSE 'no_plans' END AS status
+FROM grid g LEFT JOIN (SELECT * FROM ranked WHERE rk = 1) r USING (scenario_id)"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
@@ -951,4 +973,5 @@ def reference_sql() -> dict[str, str]:
         "audit_reserves": AUDIT_RESERVES,
         "audit_bounds": AUDIT_BOUNDS,
         "plan_audit_summary": PLAN_AUDIT_SUMMARY,
+        "cheapest_passing_plan": CHEAPEST_PASSING_PLAN,
     }

@@ -52,6 +52,7 @@ KEYS = {
                   "co2_content", "lifetime_years"],
     "lcoe_table": ["zone", "year", "technology", "co2_path", "fixed_cost", "variable_cost"],
     "plan_audit_summary": ["plan_id", "rule"],
+    "cheapest_passing_plan": ["scenario_id"],
 }
 AUDIT_KEY = ["plan_id", "rule", "technology", "year", "week", "hour", "lhs"]
 for _name in ("adequacy", "dispatchable", "renewables", "ramps", "capacity", "retrofit", "deployment", "lake_budget",
