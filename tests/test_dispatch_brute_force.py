@@ -65,3 +65,49 @@ def test_merit_order_matches_a_slot_by_slot_loop(spark, data_root, folder):
     assert any(v[0] for v in want.values()) and any(v[1] for v in want.values())
     bad = [(k, got[k], want[k]) for k in want if not all(_close(x, y) for x, y in zip(got[k], want[k]))]
     assert not bad, bad[:5]
+
+
+def _bisect_hydro(spark, data_dir, zone="ZN-CENTRE"):
+    r = Q.residual_load(spark, data_dir).collect()
+    power = {(x.plan_id, x.year, x.week): x.available_gw for x in Q.available_generation(spark, data_dir).where(
+        "technology = 'lake' AND hour = 1").collect()}
+    budget = {x.week: x.weekly_gwh for x in Q.seasonal_lake_inflows(spark, data_dir).where(f"zone = '{zone}'").collect()}
+    weeks = defaultdict(list)
+    for x in r:
+        weeks[(x.plan_id, x.year, x.week)].append((x.hour, x.residual_gw))
+    out = {}
+    for (p, y, w), hours in weeks.items():
+        P, B = power.get((p, y, w)), budget.get(w)
+        rs = [v for _, v in hours if v is not None]
+
+        def f(lam):
+            return sum(min(max(v - lam, 0.0), P) for v in rs)
+
+        if P is None or B is None:
+            lam = None
+        elif P <= 0 or f(0.0) <= B:
+            lam = 0.0
+        else:
+            lo, hi = 0.0, max(rs)
+            for _ in range(200):
+                mid = (lo + hi) / 2
+                lo, hi = (mid, hi) if f(mid) > B else (lo, mid)
+            lam = hi
+        for h, v in hours:
+            lake = None if lam is None or v is None else min(max(v - lam, 0.0), P)
+            # a null input gives a null row: the hour's lambda is null too
+            out[(p, y, w, h)] = (None if lam is None or v is None else lam, lake)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_allocate_hydro_matches_bisection_on_every_week(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    want = _bisect_hydro(spark, d)
+    got = {(r.plan_id, r.year, r.week, r.hour): (r.lambda_gw, r.lake_gw) for r in Q.allocate_hydro(spark, d).collect()}
+    assert set(got) == set(want)
+    assert any(v[0] for v in want.values())
+    bad = [(k, got[k], want[k]) for k in want
+           if not all(_close(x, y) if x is None or y is None else x == pytest.approx(y, rel=1e-7, abs=1e-7)
+                      for x, y in zip(got[k], want[k]))]
+    assert not bad, bad[:5]
