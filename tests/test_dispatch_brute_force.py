@@ -111,3 +111,43 @@ def test_allocate_hydro_matches_bisection_on_every_week(spark, data_root, folder
            if not all(_close(x, y) if x is None or y is None else x == pytest.approx(y, rel=1e-7, abs=1e-7)
                       for x, y in zip(got[k], want[k]))]
     assert not bad, bad[:5]
+
+
+def _screen(spark, data_dir, zone="ZN-CENTRE"):
+    scen = {r.plan_id: r.s for r in spark.read.parquet(f"{data_dir}/plan_capacity.parquet").groupBy(
+        "plan_id").agg({"scenario_id": "min"}).withColumnRenamed("min(scenario_id)", "s").collect()}
+    costs = {(r.scenario_id, r.year, r.technology): (r.fixed_cost, r.variable_cost)
+             for r in Q.scenario_costs(spark, data_dir).collect()}
+    lf = {r.technology: r.load_factor for r in Q.average_load_factors(spark, data_dir).where(f"zone = '{zone}'").collect()}
+    years = defaultdict(list)
+    for r in Q.residual_load(spark, data_dir).collect():
+        if r.residual_gw is not None:
+            years[(r.plan_id, r.year)].append(r.residual_gw)
+    out = {}
+    for (p, y), rs in years.items():
+        rs = sorted(rs, reverse=True) + [0.0]
+        cap = dict.fromkeys(domain.SCREENING, 0.0)
+        for k in range(1, len(rs)):
+            options = []
+            for t in domain.SCREENING:
+                fixed, var = costs.get((scen[p], y, t), (None, None))
+                f = None if fixed is None or not lf.get(t) else 1000.0 * fixed / lf[t]
+                if f is not None and var is not None:
+                    options.append((f + var * k * 365 / 42, t))
+            if options:
+                cap[min(options)[1]] += rs[k - 1] - rs[k]
+        for t, v in cap.items():
+            out[(p, y, t)] = v
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_screening_mix_matches_a_sorted_loop(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    want = _screen(spark, d)
+    got = {(r.plan_id, r.year, r.technology): r.capacity_gw for r in Q.screening_mix(spark, d).collect()}
+    assert set(want) <= set(got)
+    assert any(want.values())
+    bad = [(k, got[k], want[k]) for k in want if got[k] != pytest.approx(want[k], rel=1e-9, abs=1e-9)]
+    assert not bad, bad[:5]
+    assert all(v == 0.0 for k, v in got.items() if k not in want)
