@@ -1,9 +1,11 @@
-"""Merit-order dispatch against a slot-by-slot loop over the study's own inputs.
-
-The loop reads the hydro remainder, the available generation, the variable
-costs of each plan's CO2 path and the reserve requirement from their own
-queries, and loads and books reserve exactly as the rule states, one slot at
-a time.
+"""Queries without reference SQL against plain loops over their own inputs.
+
+Each loop reads the inputs a query states (hydro remainder, available
+generation, costs, residual load, forecast errors) from their own queries and
+applies the rule directly, one slot, week, plan-year or group at a time: the
+merit order loads and books reserve slot by slot, the hydro allocation
+bisects lambda per week, the screening mix walks the sorted residual load and
+the error density sums the kernel over every value.
 """
 
 import math
@@ -151,3 +153,33 @@ def test_screening_mix_matches_a_sorted_loop(spark, data_root, folder):
     bad = [(k, got[k], want[k]) for k in want if got[k] != pytest.approx(want[k], rel=1e-9, abs=1e-9)]
     assert not bad, bad[:5]
     assert all(v == 0.0 for k, v in got.items() if k not in want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_error_density_matches_a_full_kernel_sum(spark, data_root, folder):
+    import numpy as np
+
+    d = f"{data_root}/{folder}"
+    errs = Q.forecast_errors(spark, d).where("error_n IS NOT NULL").toPandas()
+    got = Q.error_density(spark, d).toPandas().sort_values(["feed_id", "technology", "point"])
+    n_groups = 0
+    for (feed, tech), g in errs.groupby(["feed_id", "technology"]):
+        e = g.sort_values("ts")["error_n"].to_numpy()
+        if len(e) < 2:
+            assert got[(got.feed_id == feed) & (got.technology == tech)].empty
+            continue
+        n_groups += 1
+        sd = e.std(ddof=1)
+        q1, q3 = np.percentile(e, [25, 75])
+        lo = min(sd, (q3 - q1) / 1.34)
+        base = lo if lo != 0 else (sd if sd != 0 else (abs(e[0]) if e[0] != 0 else 1.0))
+        bw = 0.9 * base * len(e) ** -0.2
+        x = np.linspace(e.min() - 3 * bw, e.max() + 3 * bw, 512)
+        z = (x[:, None] - e[None, :]) / bw
+        dens = (np.exp(-0.5 * z * z) / np.sqrt(2 * np.pi)).mean(axis=1) / bw
+        mine = got[(got.feed_id == feed) & (got.technology == tech)]
+        assert list(mine.point) == list(range(1, 513))
+        assert mine.bandwidth.iloc[0] == pytest.approx(bw, rel=1e-9)
+        assert mine.x.to_numpy() == pytest.approx(x, rel=1e-9, abs=1e-12)
+        assert mine.density.to_numpy() == pytest.approx(dens, rel=1e-6, abs=1e-12)
+    assert n_groups > 0
