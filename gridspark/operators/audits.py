@@ -232,6 +232,11 @@ def reservoir_levels(frame: DataFrame, hours: int = domain.RESERVOIR_HOURS,
 
 
 def audit_reservoir(a: AuditInputs, hours: int = domain.RESERVOIR_HOURS) -> DataFrame:
+    """Start-of-hour reservoir level between empty and ``hours`` of pump capacity.
+
+    The levels come with the hourly frame; another reservoir size recomputes
+    them, since the starting fill scales with it.
+    """
     lv = a.hourly.where(F.col("technology") == "step")
     if hours != domain.RESERVOIR_HOURS:
         lv = reservoir_levels(lv, hours=hours)
