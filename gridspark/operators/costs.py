@@ -128,3 +128,16 @@ def onshore_annuity_series(calibrated: DataFrame) -> DataFrame:
     w = Window.partitionBy("zone").orderBy(F.col("scenario").desc(), F.col("year").asc())
     on = calibrated.where(F.col("technology") == "onshore")
     return on.select("zone", "scenario", "year", "annuity", F.row_number().over(w).cast("int").alias("position"))
+
+
+def lcoe_chart_series(lcoe: DataFrame, co2_path: str = "low") -> DataFrame:
+    """LCOE without carbon cost on one CO2 path, per zone in chart order:
+    technology, then year (nulls last), numbered by ``position``.
+
+    The window partitions by zone over at most 36 years x 11 technologies.
+    """
+    w = Window.partitionBy("zone").orderBy(F.col("technology").asc_nulls_last(), F.col("year").asc_nulls_last(),
+                                           F.col("lcoe_no_co2").asc_nulls_last())
+    rows = lcoe.where(F.col("co2_path") == co2_path)
+    return rows.select("zone", "technology", "year", "lcoe_no_co2",
+                       F.row_number().over(w).cast("int").alias("position"))

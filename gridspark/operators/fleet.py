@@ -157,3 +157,9 @@ def reserve_requirement(plan_capacity: DataFrame, params: DataFrame) -> DataFram
     term = F.when(F.col("technology").isin(*domain.VRE),
                   F.coalesce(F.col("reserve_rate") * F.coalesce(F.col("capacity_gw"), F.lit(0.0)), F.lit(0.0)))
     return j.groupBy("plan_id", "year").agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("requirement_gw"))
+
+
+def nuclear_cliff(exogenous: DataFrame) -> DataFrame:
+    """Existing nuclear capacity per year before any life extension: how fast
+    the historical fleet closes once its units pass their last inspection."""
+    return exogenous.where(F.col("technology") == "nuc_hist").select("year", F.col("gw").alias("capacity_gw"))

@@ -16,6 +16,7 @@ from gridspark.operators import audits as au
 from gridspark.operators import costs as co
 from gridspark.operators import demand as de
 from gridspark.operators import dispatch as di
+from gridspark.operators import fleet as fl
 from gridspark.operators import forecast as fc
 from gridspark.operators import profiles as pr
 from gridspark.operators import timeseries as ts
@@ -194,6 +195,12 @@ def onshore_annuity_series(spark: SparkSession, data_dir: str) -> DataFrame:
                   "zone string, scenario string, year int, annuity double, position int")
 
 
+def lcoe_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LCOE without carbon cost on the low CO2 path, per zone in chart order."""
+    return _typed(co.lcoe_chart_series(co.lcoe_table(Study.shared(spark, data_dir).cube)),
+                  "zone string, technology string, year int, lcoe_no_co2 double, position int")
+
+
 def scenario_costs(spark: SparkSession, data_dir: str, zone: str = Z) -> DataFrame:
     """Fixed and variable cost of every technology for every scenario and year."""
     return _typed(Study.shared(spark, data_dir, zone).scenario_costs(),
@@ -212,6 +219,11 @@ def exogenous_capacities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(Study.shared(spark, data_dir).exogenous, "year int, technology string, gw double")
 
 
+def nuclear_cliff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing nuclear capacity per year, before life extension."""
+    return _typed(fl.nuclear_cliff(Study.shared(spark, data_dir).exogenous), "year int, capacity_gw double")
+
+
 def retrofit_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Existing nuclear closing in each model period: the most that can be life-extended."""
     return _typed(Study.shared(spark, data_dir).headroom, "period int, year int, headroom_gw double")

@@ -360,6 +360,24 @@ SELECT zone, year, technology, co2_path, hours, fixed_cost, variable_cost,
        variable_no_co2 + CASE WHEN hours <> 0 THEN 1000 * fixed_cost / hours END AS lcoe_no_co2
 FROM lc"""
 
+LCOE_CHART_SERIES = f"""WITH {CUBE},
+lc AS (
+  SELECT zone, year, technology, co2_path,
+         CASE WHEN lifetime_years > 0 THEN capex * 0.08 / (1 - pow(1.08, -lifetime_years)) END + fixed_om
+           AS fixed_cost,
+         CASE WHEN efficiency <> 0 THEN fuel / efficiency END AS variable_no_co2, 8760 * load_factor AS hours
+  FROM cube WHERE co2_path = 'low'
+),
+series AS (
+  SELECT zone, technology, year, variable_no_co2 + CASE WHEN hours <> 0 THEN 1000 * fixed_cost / hours END
+           AS lcoe_no_co2
+  FROM lc
+)
+SELECT zone, technology, year, lcoe_no_co2,
+       CAST(row_number() OVER (PARTITION BY zone ORDER BY technology NULLS LAST, year NULLS LAST,
+                               lcoe_no_co2 NULLS LAST) AS INT) AS position
+FROM series"""
+
 # Completed plant register.
 REGISTER = """
 units AS (SELECT DISTINCT * FROM plant_units QUALIFY count(*) OVER (PARTITION BY unit_id) = 1),
@@ -407,6 +425,9 @@ SELECT * FROM surviving"""
 EXOGENOUS_CAPACITIES = f"""WITH {REGISTER}
 SELECT * FROM exogenous"""
 
+NUCLEAR_CLIFF = f"""WITH {REGISTER}
+SELECT year, gw AS capacity_gw FROM exogenous WHERE technology = 'nuc_hist'"""
+
 RETROFIT_HEADROOM = f"""WITH {REGISTER}
 SELECT * FROM headroom"""
 
@@ -940,9 +961,11 @@ def reference_sql() -> dict[str, str]:
         "capex_milestones": CAPEX_MILESTONES,
         "calibrated_annuities": CALIBRATED_ANNUITIES,
         "onshore_annuity_series": ONSHORE_ANNUITY_SERIES,
+        "lcoe_chart_series": LCOE_CHART_SERIES,
         "ingest_plant_register": INGEST_PLANT_REGISTER,
         "surviving_nuclear": SURVIVING_NUCLEAR,
         "exogenous_capacities": EXOGENOUS_CAPACITIES,
+        "nuclear_cliff": NUCLEAR_CLIFF,
         "retrofit_headroom": RETROFIT_HEADROOM,
         "demand_growth": DEMAND_GROWTH,
         "demand_trajectory": DEMAND_TRAJECTORY,

@@ -53,6 +53,8 @@ KEYS = {
     "lcoe_table": ["zone", "year", "technology", "co2_path", "fixed_cost", "variable_cost"],
     "plan_audit_summary": ["plan_id", "rule"],
     "cheapest_passing_plan": ["scenario_id"],
+    "lcoe_chart_series": ["zone", "position"],
+    "nuclear_cliff": ["year"],
 }
 AUDIT_KEY = ["plan_id", "rule", "technology", "year", "week", "hour", "lhs"]
 for _name in ("adequacy", "dispatchable", "renewables", "ramps", "capacity", "retrofit", "deployment", "lake_budget",
