@@ -15,7 +15,7 @@ def components(edges: DataFrame) -> DataFrame:
     neighbours, then itself and its smaller ones, to the least among them.
     Stars grow until each component is one.  Every round starts from files.
     """
-    now = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    now = staged(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while True:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -155,3 +155,15 @@ def join_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 def document_families(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return join_similar(tables.table(spark, folder, "documents"))
+
+
+def drop_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Keep one document of each group of similar ones, that of the smallest doc_id.
+
+    Documents without words all stay, and so do rows with a null doc_id that
+    have no similar document with one.  Rows that repeat both id and text
+    count as one.  Columns stay as they are.
+    """
+    kept = join_similar(docs, similarity).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return found.withColumn("_text_key", tables.text_key()).dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)

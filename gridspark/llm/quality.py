@@ -27,3 +27,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = linear.labelled_tables(spark, folder)
     scored = score_quality(docs.select("doc_id", "text"), labels)
     return scored.select("doc_id", linear.held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def drop_junk(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """Keep the documents whose score is at least `least`; columns stay as they are."""
+    return score_quality(docs.withColumnRenamed("score", "_score"), labels).where(F.col("score") >= least).drop("score").withColumnRenamed("_score", "score")
