@@ -93,7 +93,7 @@ def _distinct(docs: DataFrame) -> DataFrame:
 
 
 def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
-    """Segments whose anchor occurs more than once: text_key, first, last, anchor, content, copies and anchors."""
+    """Segments whose anchor occurs more than once: text_key, first, last, anchor, content and copies."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["text_key", "place", "anchor", "content", "copies"]
@@ -106,15 +106,15 @@ def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
     found = texts.mapInArrow(cut, "text_key long, place long, anchor long, content long, copies long")
-    shared = found.groupBy("anchor").agg(F.sum("copies").alias("anchors")).where("anchors > 1")
+    shared = found.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
     return found.join(shared, "anchor")
 
 
 def _repeated_runs(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """Find the repeated strings in every distinct segment: anchor, content, first and last start in it."""
-    kinds = shared.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_key", "place")).alias("at"), F.max("anchors").alias("anchors"))
-    parts = F.ceil(F.col("anchors") / SHARD_SEGMENTS).cast("int")
-    placed = kinds.select("anchor", "content", "copies", "at.*", parts.alias("parts"))
+    """Find the repeated strings in every distinct segment: anchor, content and runs of starts in it."""
+    kinds = shared.groupBy("anchor", "content").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_key", "place")).alias("at"))
+    parts = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_SEGMENTS).cast("int").alias("parts"))
+    placed = kinds.join(parts, "anchor").select("anchor", "content", "copies", "at.*", "parts")
     size = F.shiftrightunsigned("place", 16)
     bytes_ = F.encode("text", "utf-8").substr(size.cast("int") + 1, (F.col("place").bitwiseAND(0xFFFF) + length).cast("int"))
     own = F.pmod(F.xxhash64("content"), F.col("parts")).cast("int")
@@ -139,7 +139,9 @@ def _repeated_runs(texts: DataFrame, shared: DataFrame, length: int) -> DataFram
             out.append((anchor[at + owner], content[at + owner], first, last))
         return pa.table(dict(zip(["anchor", "content", "first", "last"], map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
-    return dealt.groupBy("shard", "i", "j").applyInArrow(search, "anchor long, content long, first long, last long")
+    found = dealt.groupBy("shard", "i", "j").applyInArrow(search, "anchor long, content long, first long, last long")
+    # An anchor's segments may have met in several tasks; each segment gets one row.
+    return found.groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("found"))
 
 
 def _removed(texts: DataFrame, length: int) -> DataFrame:
@@ -147,7 +149,8 @@ def _removed(texts: DataFrame, length: int) -> DataFrame:
     shared = tables.staged(_shared_segments(texts, length))
     runs = _repeated_runs(texts, shared, length)
     start = F.shiftrightunsigned("place", 16)
-    spans = shared.join(runs, ["anchor", "content"]).groupBy("text_key").agg(F.collect_list(F.struct((start + F.col("first")).alias("first"), (start + F.col("last")).alias("last"))).alias("runs"))
+    here = F.transform("found", lambda r: F.struct((start + r["first"]).alias("first"), (start + r["last"]).alias("last")))
+    spans = shared.join(runs, ["anchor", "content"]).groupBy("text_key").agg(F.flatten(F.collect_list(here)).alias("runs"))
     return texts.select("text_key", "text").join(spans, "text_key", "left")
 
 
