@@ -7,8 +7,12 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+
 from gridspark.llm.words import WordMemory
 
+JOINED = 50
+
 
 @lru_cache(maxsize=2)
 def word_memory(path: str) -> WordMemory:
@@ -28,4 +32,19 @@ def word_memory(path: str) -> WordMemory:
             for found in tokenizer.encode_batch_fast(parts[at : at + 20_000], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
-    return WordMemory(encode)
+    # Each character of a byte-level token stands for one byte.
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        joined = ["".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
+        ids = array("I")
+        for found in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+            ids.extend(found.ids)
+        ends = np.cumsum([len(w.encode()) for w in words])
+        cuts = [0, *(4 * (np.searchsorted(np.cumsum(sizes[np.array(ids, np.int64)]), ends) + 1)).tolist()]
+        data = ids.tobytes()
+        return (data[a:b] for a, b in zip(cuts, cuts[1:]))
+
+    return WordMemory(encode, encode_words)

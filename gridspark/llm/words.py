@@ -13,32 +13,53 @@ import re
 from collections.abc import Callable, Iterable
 
 _CUT = re.compile(r"(?<=[^\s\u180e]) ")
-_TOGETHER = re.compile(r"^ |[\s\u180e] ")
 
 
 class WordMemory:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering parts.
 
-    `encode_parts` encodes a list of strings.  At most `limit` characters of
-    parts are kept; the memory is then emptied and fills again.
+    `encode_parts` encodes a list of strings.  `encode_words` may be a faster
+    way for strings that begin with a space and end in something else, which
+    could as well be encoded as one text.  At most `limit` characters of parts
+    are kept; the memory is then emptied and fills again.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], limit: int = 6_000_000):
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 8_000_000):
         self._encode_parts = encode_parts
+        self._encode_words = encode_words or encode_parts
         self._limit = limit
         self._size = 0
         self._known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
-        # White space followed by a space may belong together; such texts are cut with care.
-        split = [_CUT.split(text) if _TOGETHER.search(text) else text.split(" ") for text in texts]
-        ends = list(self._encode_parts([x for parts in split for x in (parts[0], " " + parts[-1] if len(parts) > 1 else "")]))
+        found = self._join([text.split(" ") for text in texts])
+        # White space before a space may belong to it; such texts are cut with care.
+        odd = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(odd, self._join([_CUT.split(texts[i]) for i in odd]) if odd else (), strict=True):
+            found[i] = ids
+        if self._size > self._limit:
+            self._known, self._size = {}, 0
+        return found
+
+    def _join(self, split: list[list[str]]) -> list[bytes | None]:
+        """Encode texts from their parts; None where a part ends in white space, though another follows."""
         known = self._known
         new = list(set().union(*(parts[1:-1] for parts in split)) - known.keys())
-        known.update(zip(new, self._encode_parts([" " + x for x in new]), strict=True))
-        out = [b"".join([ends[2 * i], *map(known.__getitem__, parts[1:-1]), ends[2 * i + 1]]) for i, parts in enumerate(split)]
+        whole = [x for x in new if x and not _is_space(x[-1])]
+        known.update(dict.fromkeys(new))
+        known.update(zip(whole, self._encode_words([" " + x for x in whole]), strict=True))
         self._size += sum(map(len, new))
-        if self._size > self._limit:
-            self._known, self._size = {}, 0
+        ends = list(self._encode_parts([x for parts in split for x in (parts[0], " " + parts[-1] if len(parts) > 1 else "")]))
+        out: list[bytes | None] = []
+        for i, parts in enumerate(split):
+            try:
+                apart = len(parts) == 1 or not parts[0] or not _is_space(parts[0][-1])
+                out.append(b"".join([ends[2 * i], *map(known.__getitem__, parts[1:-1]), ends[2 * i + 1]]) if apart else None)
+            except TypeError:  # a part without ids of its own
+                out.append(None)
         return out
+
+
+def _is_space(character: str) -> bool:
+    return character.isspace() or character == "\u180e"
