@@ -116,7 +116,10 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(batch.column(c) for c in categories), packed], names=["doc_id", *categories, "slots"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches).sort_by([("order", "ascending"), ("slots", "ascending")])
+        found = list(batches)
+        if not found:
+            return
+        rows = pa.Table.from_batches(found).sort_by([("order", "ascending"), ("slots", "ascending")])
         texts = [np.frombuffer(x, np.uint32) for x in rows.column("slots").to_pylist()]
         fold = np.arange(len(texts)) % FOLDS
         values = np.zeros((len(texts), 0))

@@ -164,6 +164,7 @@ def drop_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     have no similar document with one.  Rows that repeat both id and text
     count as one.  Columns stay as they are.
     """
-    kept = join_similar(docs, similarity).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return found.withColumn("_text_key", tables.text_key()).dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    kept, key = tables.free_name(docs, "kept"), tables.free_name(docs, "text_key")
+    ids = join_similar(docs, similarity).where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias(kept)).distinct()
+    found = docs.join(ids, F.col("doc_id").eqNullSafe(F.col(kept)), "left_semi")
+    return found.withColumn(key, tables.text_key()).dropDuplicates(["doc_id", key]).select(*docs.columns)

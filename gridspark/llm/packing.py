@@ -85,12 +85,13 @@ class Packer:
 
     def pack(self, last: bool = False) -> list[tuple]:
         """Pack the waiting pieces, tier by tier; unless it is the last call, keep a window's worth back."""
+        pieces: list[tuple]
         left = sum(p[0] for p in self.waiting)
         for tier in self.tiers:
             # A tier's own pieces are longer than half of it; shorter ones only fill its gaps.
-            while left >= max(tier, 0 if last else self.window) and self.waiting[-1][0] > (tier // 2 if tier > self.tiers[-1] else 0):
-                pieces = [self.waiting.pop()]
-                self._fill(tier - pieces[0][0], pieces)
+            while self.waiting and left >= (tier if last else self.window) and self.waiting[-1][0] > (tier // 2 if tier > self.tiers[-1] else 0):
+                pieces = []
+                self._fill(tier, pieces)
                 self._write(tier, pieces)
                 left -= tier
         while last and left:  # fewer tokens than the shortest tier, or too few for their own: powers of two need no padding

@@ -194,14 +194,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts without repeats stay as they are, null texts included.
     """
 
+    key, short = tables.free_name(docs, "text_key"), tables.free_name(docs, "short")
+
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [b"".join(_cut(t.encode(), r, length)[0]).decode(errors="ignore") for t, r in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(texts, pa.string())], names=["_text_key", "_short"])
+            yield pa.RecordBatch.from_arrays([batch.column("text_key"), pa.array(texts, pa.string())], names=[key, short])
 
-    found = _removed(_distinct(docs), length).where("runs is not null").mapInArrow(shorten, "_text_key long, _short string")
-    joined = docs.withColumn("_text_key", tables.text_key()).join(found, "_text_key", "left")
-    return joined.withColumn("text", F.coalesce("_short", "text")).select(*docs.columns)
+    found = _removed(_distinct(docs), length).where("runs is not null").mapInArrow(shorten, f"{key} long, {short} string")
+    joined = docs.withColumn(key, tables.text_key()).join(found, key, "left")
+    return joined.withColumn("text", F.coalesce(short, "text")).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

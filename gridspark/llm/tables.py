@@ -50,3 +50,10 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/staged-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that the table doesn't have yet."""
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name
