@@ -113,8 +113,8 @@ def allocate_hydro(res: DataFrame, availability: DataFrame, lake_inflows: DataFr
     run = Window.partitionBy(*wk).orderBy(F.col("_x").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*wk)
     ev = ev.withColumn("_f", F.sum(F.col("_s") * F.col("_x")).over(run) - F.col("_x") * F.sum("_s").over(run))
-    above = F.when(F.col("_f") >= F.col("_budget"), F.struct(F.col("_x").alias("x"), F.col("_f").alias("f")))
-    below = F.when(F.col("_f") < F.col("_budget"), F.struct(F.col("_x").alias("x"), F.col("_f").alias("f")))
+    above = F.when(F.col("_f") > F.col("_budget"), F.struct(F.col("_x").alias("x"), F.col("_f").alias("f")))
+    below = F.when(F.col("_f") <= F.col("_budget"), F.struct(F.col("_x").alias("x"), F.col("_f").alias("f")))
     ev = ev.withColumn("_lo", F.max(above).over(whole)).withColumn("_hi", F.min(below).over(whole))
     ev = ev.withColumn("_nulls", F.count_if(F.col("_x").isNull()).over(whole))
     lo_x, lo_f, hi_x, hi_f = (F.col("_lo.x"), F.col("_lo.f"), F.col("_hi.x"), F.col("_hi.f"))

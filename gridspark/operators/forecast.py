@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,18 +120,35 @@ def approx_reserve_rates(errors: DataFrame, p: float = 0.99, accuracy: int = 100
         F.count("error_n").alias("n"))
 
 
-KERNEL_REACH = 9.0
+def kernel_sums(values: DataFrame, n_points: int) -> DataFrame:
+    """(group, point, _s): the kernels of all values at every point of their group.
+
+    ``values`` carries e, bandwidth, x0 and dx.  Each batch adds its values up
+    per group, so at most ``n_points`` rows per group and batch are shuffled.
+    """
+
+    def add(batches):
+        for batch in batches:
+            for (feed, technology), g in batch.groupby(GROUP):
+                width = g["bandwidth"].iloc[0]
+                x = g["x0"].iloc[0] + np.arange(n_points) * g["dx"].iloc[0]
+                total = np.zeros(n_points)
+                for part in np.array_split(g["e"].to_numpy(), len(g) // 1000 + 1):
+                    total += np.exp(-0.5 * ((x - part[:, None]) / width) ** 2).sum(axis=0)
+                yield pd.DataFrame({GROUP[0]: feed, GROUP[1]: technology, "point": np.arange(1, n_points + 1),
+                                    "_s": total / math.sqrt(2 * math.pi) / width})
+
+    rows = values.select(*GROUP, "e", "bandwidth", "x0", "dx")
+    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in GROUP)
+    return rows.mapInPandas(add, f"{kinds}, point int, _s double").groupBy(*GROUP, "point").agg(F.sum("_s").alias("_s"))
 
 
 def error_density(errors: DataFrame, n_points: int = 512) -> DataFrame:
     """Gaussian kernel density on ``n_points`` evenly spaced points per group.
 
     Bandwidth is the rule of thumb 0.9 x min(sd, IQR / 1.34) x n^(-1/5), with
-    the fall-backs sd, |first value| and 1.  Each value is expanded against the
-    points within ``KERNEL_REACH`` bandwidths of it (farther terms are below
-    1e-17 of the kernel's peak, under the rounding of the sum) and the kernel
-    is summed by (group, point); partial aggregation keeps at most
-    ``n_points`` rows per group and task in flight.
+    the fall-backs sd, |first value| and 1.  Every value counts at every point,
+    however far, so the density in a wide gap is small but not 0.
     """
     v = errors.where(F.col("error_n").isNotNull()).select(*GROUP, "ts", F.col("error_n").alias("e"))
     quartiles = exact_quantiles(v, GROUP, "e", [0.25, 0.75]).select(
@@ -148,15 +167,7 @@ def error_density(errors: DataFrame, n_points: int = 512) -> DataFrame:
                          (F.col("lo") - 3 * F.col("bandwidth")).alias("x0"),
                          ((F.col("hi") - F.col("lo") + 6 * F.col("bandwidth")) / (n_points - 1)).alias("dx"))
     j = v.join(stats, GROUP, "inner")
-    reach = F.lit(KERNEL_REACH) * F.col("bandwidth")
-    first = F.greatest(F.lit(1), F.ceil((F.col("e") - reach - F.col("x0")) / F.col("dx")).cast("int") + 1)
-    last = F.least(F.lit(n_points), F.floor((F.col("e") + reach - F.col("x0")) / F.col("dx")).cast("int") + 1)
-    pts = j.select(*GROUP, "e", "n", "bandwidth", "x0", "dx",
-                   F.explode(F.sequence(first, F.greatest(first, last))).alias("point"))
-    x = F.col("x0") + (F.col("point") - 1) * F.col("dx")
-    z = (x - F.col("e")) / F.col("bandwidth")
-    phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi)) / F.col("bandwidth")
-    dens = pts.groupBy(*GROUP, "point").agg(F.sum(phi).alias("_s"))
+    dens = kernel_sums(j, n_points)
     every = stats.select(*GROUP, "n", "bandwidth", "x0", "dx",
                          F.explode(F.sequence(F.lit(1), F.lit(n_points))).alias("point"))
     out = every.join(dens, [*GROUP, "point"], "left")

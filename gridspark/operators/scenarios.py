@@ -95,19 +95,21 @@ def plan_fixed_costs(pairs: DataFrame, capacity: DataFrame, costs: DataFrame) ->
     technology's fixed cost depends on a scenario through one label at most,
     so each plan is summed once per (axis, label) - at most 12 parts - instead
     of once per scenario, and each pair adds up its four parts from a small
-    per-plan map in one join.  Null products are skipped; a pair whose
-    products are all null, or that has no capacity row, gets null.
+    per-plan map in one join.  A capacity whose cost is unknown makes the total
+    unknown: the pair gets null.  So does a plan without capacity rows.
     """
     by_label = costs.select("year", "technology", "fixed_cost", *scenario_labels()).select(
         "year", "technology", cost_axis().alias("_axis"), override_label().alias("_label"), "fixed_cost")
     by_label = by_label.groupBy("year", "technology", "_axis", "_label").agg(F.max("fixed_cost").alias("fixed_cost"))
-    parts = capacity.join(F.broadcast(by_label), ["year", "technology"], "inner").groupBy(
-        "plan_id", "_axis", "_label").agg(F.sum(F.col("cap") * F.col("fixed_cost")).alias("_s"))
+    known = capacity.where(F.col("cap").isNotNull()).join(F.broadcast(by_label), ["year", "technology"], "left")
+    parts = known.withColumn("_axis", F.coalesce("_axis", F.lit("none"))).groupBy("plan_id", "_axis", "_label").agg(
+        F.when(~F.bool_or(F.col("fixed_cost").isNull()), F.sum(F.col("cap") * F.col("fixed_cost"))).alias("_s"))
     per_plan = parts.groupBy("plan_id").agg(F.map_from_entries(F.collect_list(F.struct(
         F.concat_ws(":", "_axis", "_label"), "_s"))).alias("_parts"))
     keys = [F.lit("none"), *[F.concat(F.lit(f"{a}:"), F.col(a)) for a in ("renewables", "retrofit", "new_nuclear")]]
-    vals = [F.try_element_at("_parts", k) for k in keys]
-    total = F.when(F.coalesce(*vals).isNotNull(), sum(F.coalesce(v, F.lit(0.0)) for v in vals))
+    # A part that the plan does not have costs nothing; one that is there but null is unknown.
+    vals = [F.when(F.map_contains_key("_parts", k), F.try_element_at("_parts", k)).otherwise(F.lit(0.0)) for k in keys]
+    total = F.when(F.col("_parts").isNotNull(), sum(vals[1:], vals[0]))
     return pairs.join(per_plan, "plan_id", "left").select("plan_id", "scenario_id", total.alias("fixed_meur"))
 
 

@@ -155,8 +155,11 @@ def sweep_scenarios(spark: SparkSession, data_dir: str, zone: str = Z, store_dir
     scale = domain.DAYS_PER_YEAR / (domain.N_WEEKS * 7) / 1000.0
     gen = s.plan_dispatch.groupBy("plan_id", "technology", "year").agg(F.sum("generation_gw").alias("gen"))
     var = s.variable.select("year", "technology", F.col("co2_path").alias("co2"), "variable_cost")
-    own_var = gen.join(F.broadcast(var), ["year", "technology"], "inner").groupBy("plan_id", "co2").agg(
-        (F.sum(F.col("gen") * F.col("variable_cost")) * scale).alias("variable_meur"))
+    gen = gen.where(F.col("gen").isNotNull()).select(
+        "*", F.explode(F.array(*[F.lit(c) for c in domain.CO2_PATHS])).alias("co2"))
+    own_var = gen.join(F.broadcast(var), ["year", "technology", "co2"], "left").groupBy("plan_id", "co2").agg(
+        F.when(~F.bool_or(F.col("variable_cost").isNull()),
+               F.sum(F.col("gen") * F.col("variable_cost")) * scale).alias("variable_meur"))
 
     # merit-order dispatch under each (demand, CO2) combination
     caps = s.year_caps.drop("demand", "co2").select(

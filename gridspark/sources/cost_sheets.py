@@ -29,7 +29,7 @@ def _tag(raw: DataFrame) -> DataFrame:
         raw.select(*SHEET_COLUMNS)
         .where(~F.coalesce(y.startswith("#"), F.lit(False)))
         .distinct()
-        .withColumn("_year", F.when(y.rlike(INTEGER_PATTERN), y.cast("int")))
+        .withColumn("_year", F.when(y.rlike(INTEGER_PATTERN), y.try_cast("int")))
     )
     w = Window.partitionBy("sheet", "_year")
     reason = (

@@ -87,6 +87,10 @@ def stream_daily_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
         cur = meter.current_hourly_readings(read_table(spark, data_dir, "meter_readings"))
         return daily_zone_totals(cur).select(*[F.col(c).cast(t).alias(c) for c, t in RESULT_SCHEMA])
     out = f"{base}/daily-zone-load-{uuid.uuid4().hex}"
-    q = start_daily_zone_load(spark, data_dir, out, file_glob="meter_readings.parquet")
+    # The feed is one file in the study's folder, or a folder of part files.
+    name = "meter_readings.parquet"
+    single = read_table(spark, data_dir, "meter_readings").inputFiles()[0].endswith(f"/{name}")
+    q = (start_daily_zone_load(spark, data_dir, out, file_glob=name) if single
+         else start_daily_zone_load(spark, f"{data_dir.rstrip('/')}/{name}", out))
     q.awaitTermination()
     return read_daily(spark, out)

@@ -312,3 +312,21 @@ def test_exact_quantiles_share_one_pass_and_match_direct_percentiles(spark):
     for g in want:
         assert got[g][1] == want[g][1]
         assert got[g][0] == pytest.approx(want[g][0], rel=1e-12, abs=1e-12)
+
+
+def test_allocate_hydro_takes_the_least_lambda(spark):
+    out = _hydro_case(spark, [10.0, 2.0], 3.0, 3.0)
+    assert out[0].lambda_gw == pytest.approx(2.0)
+    assert [r.lake_gw for r in out] == pytest.approx([3.0, 0.0])
+
+
+def test_error_density_in_a_wide_gap_is_small_but_right(spark):
+    vals = [0.01 * i for i in range(40)] + [3.0]
+    e = spark.createDataFrame([(1, "wind", datetime(2015, 1, 1 + i // 24, i % 24), v) for i, v in enumerate(vals)],
+                              "feed_id bigint, technology string, ts timestamp_ntz, error_n double")
+    out = fc.error_density(e, n_points=64).collect()
+    for r in out:
+        z = [(r.x - v) / r.bandwidth for v in vals]
+        want = sum(math.exp(-0.5 * x * x) for x in z) / math.sqrt(2 * math.pi) / r.bandwidth / len(vals)
+        assert r.density == pytest.approx(want, rel=1e-6)
+        assert r.density > 0

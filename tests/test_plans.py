@@ -174,9 +174,11 @@ def test_pending_pairs_shrink_as_results_commit(spark, sf_dir, tmp_path):
 
 
 def _fixed_by_brute_force(pairs, cap, costs):
-    per_scenario = cap.join(costs.select("scenario_id", "year", "technology", "fixed_cost"),
-                            ["year", "technology"], "inner").groupBy("plan_id", "scenario_id").agg(
-        F.sum(F.col("cap") * F.col("fixed_cost")).alias("fixed_meur"))
+    every = cap.where("cap IS NOT NULL").crossJoin(pairs.select("scenario_id").distinct())
+    per_scenario = every.join(costs.select("scenario_id", "year", "technology", "fixed_cost"),
+                              ["scenario_id", "year", "technology"], "left").groupBy("plan_id", "scenario_id").agg(
+        F.when(F.count_if(F.col("fixed_cost").isNull()) == 0,
+               F.sum(F.col("cap") * F.col("fixed_cost"))).alias("fixed_meur"))
     return pairs.select("plan_id", "scenario_id").join(per_scenario, ["plan_id", "scenario_id"], "left")
 
 
@@ -195,7 +197,7 @@ def test_fixed_cost_by_label_equals_the_per_scenario_sum(spark, data_root, folde
     assert_same_rows(got, want, ["plan_id", "scenario_id"], rel=1e-9)
 
 
-def test_fixed_cost_by_label_keeps_null_semantics(spark):
+def test_fixed_cost_is_unknown_where_a_needed_cost_is(spark):
     from gridspark.operators import scenarios as sc
 
     # made-up costs: one renewables label has no onshore cost, coal costs are fixed
@@ -213,5 +215,6 @@ def test_fixed_cost_by_label_keeps_null_semantics(spark):
     got = {(r.plan_id, r.scenario_id): r.fixed_meur for r in sc.plan_fixed_costs(pairs, cap, costs).collect()}
     want = {(r.plan_id, r.scenario_id): r.fixed_meur for r in _fixed_by_brute_force(pairs, cap, costs).collect()}
     assert got == pytest.approx(want)
-    assert got[(1, "D_high_c_40_n")] is None and got[(2, "D_high_c_40_n")] == pytest.approx(12.0)
+    assert got[(1, "D_high_c_40_n")] is None and got[(2, "D_high_c_40_n")] is None
+    assert got[(2, "D_low_c_40_n")] == pytest.approx(14.0)
     assert got[(3, "D_low_c_40_n")] is None

@@ -62,3 +62,14 @@ def test_report_quotes_text_and_keeps_decimal_points(spark, tmp_path):
     csv_io.write_report(df, out)
     written = spark.read.text(out).collect()
     assert sorted(r.value for r in written) == sorted(lines)
+
+
+def test_an_overlong_year_is_quarantined(spark):
+    from pyspark.sql import functions as F
+
+    from gridspark.functions import domain
+    from gridspark.sources import cost_sheets
+
+    raw = spark.createDataFrame([("Capex", "20150000000"), ("Capex", "2016")], "sheet string, year string").select(
+        "*", *[F.lit("1,5").alias(t) for t in domain.TECHNOLOGIES])
+    assert [(r.year, r.reason) for r in cost_sheets.cost_quarantine(raw).collect()] == [("20150000000", "bad_year")]
