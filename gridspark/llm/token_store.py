@@ -36,7 +36,7 @@ from gridspark.llm.vocabulary import word_memory
 
 LEVELS = 4
 RANK_STEP = 512  # ids between two entries of a rank directory
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 19
 MANIFEST = "manifest.json"
 
 

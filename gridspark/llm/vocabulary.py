@@ -28,8 +28,8 @@ def word_memory(path: str) -> WordMemory:
     tokenizer.encode_special_tokens = True
 
     def encode(parts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(parts), 20_000):
-            for found in tokenizer.encode_batch_fast(parts[at : at + 20_000], add_special_tokens=False):
+        for at in range(0, len(parts), 2000):
+            for found in tokenizer.encode_batch_fast(parts[at : at + 2000], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
     # Each character of a byte-level token stands for one byte.
@@ -40,8 +40,9 @@ def word_memory(path: str) -> WordMemory:
     def encode_words(words: list[str]) -> Iterator[bytes]:
         joined = ["".join(words[i : i + JOINED]) for i in range(0, len(words), JOINED)]
         ids = array("I")
-        for found in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
-            ids.extend(found.ids)
+        for at in range(0, len(joined), 200):  # an encoded text takes far more memory than its ids
+            for found in tokenizer.encode_batch_fast(joined[at : at + 200], add_special_tokens=False):
+                ids.extend(found.ids)
         ends = np.cumsum([len(w.encode()) for w in words])
         cuts = [0, *(4 * (np.searchsorted(np.cumsum(sizes[np.array(ids, np.int64)]), ends) + 1)).tolist()]
         data = ids.tobytes()

@@ -24,7 +24,7 @@ class WordMemory:
     are kept; the memory is then emptied and fills again.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 8_000_000):
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 3_000_000):
         self._encode_parts = encode_parts
         self._encode_words = encode_words or encode_parts
         self._limit = limit
