@@ -208,15 +208,22 @@ def sweep_scenarios(spark: SparkSession, data_dir: str, zone: str = Z, store_dir
 
 # ---- result store and incremental reruns ---------------------------------------------------
 def plan_results(s: Study) -> DataFrame:
-    """Per plan (under its own scenario), technology and model year: capacity and weekly energy."""
+    """Per plan (under its own scenario), technology and model year: capacity and weekly energy.
+
+    Energy without a capacity row is kept, with null capacity, under the plan's scenario.
+    """
     cap = s.plan_capacity.groupBy("scenario_id", "plan_id", "technology", "year").agg(
         F.sum("capacity_gw").alias("capacity_gw"), F.sum("investment_gw").alias("investment_gw"))
     gen = s.plan_dispatch.groupBy("plan_id", "technology", "year").agg(
         F.sum("generation_gw").alias("generation_gwh"), F.sum("reserve_gw").alias("reserve_gwh"))
     pump = s.plan_pumping.groupBy("plan_id", "year").agg(F.sum("pumping_gw").alias("pumping_gwh")).withColumn(
         "technology", F.lit("step"))
-    return (cap.join(gen, ["plan_id", "technology", "year"], "left")
-            .join(pump, ["plan_id", "technology", "year"], "left"))
+    keys = ["plan_id", "technology", "year"]
+    own = s.plans.select("plan_id", F.col("scenario_id").alias("_own"))
+    return (cap.join(gen.join(pump, keys, "full"), keys, "full")
+            .join(own, "plan_id", "left")
+            .withColumn("scenario_id", F.coalesce("scenario_id", "_own"))
+            .select(*keys, "scenario_id", "capacity_gw", "investment_gw", "generation_gwh", "reserve_gwh", "pumping_gwh"))
 
 
 def scenario_result_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

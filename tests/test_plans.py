@@ -3,6 +3,7 @@ streaming daily load, result store and parameter files."""
 
 import uuid
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -218,3 +219,18 @@ def test_fixed_cost_is_unknown_where_a_needed_cost_is(spark):
     assert got[(1, "D_high_c_40_n")] is None and got[(2, "D_high_c_40_n")] is None
     assert got[(2, "D_low_c_40_n")] == pytest.approx(14.0)
     assert got[(3, "D_low_c_40_n")] is None
+
+
+def test_plan_results_keep_energy_without_a_capacity_row(spark):
+    capacity = spark.createDataFrame(
+        [(1, "EFF_low_high_40_high", "PV", 2030, 5.0, 1.0)],
+        "plan_id bigint, scenario_id string, technology string, year int, capacity_gw double, investment_gw double")
+    dispatch = spark.createDataFrame(
+        [(1, "PV", 2030, 2.0, None), (1, "PV", 2030, 1.0, None), (1, "gas", 2030, 4.0, 0.5)],
+        "plan_id bigint, technology string, year int, generation_gw double, reserve_gw double")
+    pumping = spark.createDataFrame([(1, 2030, 0.25)], "plan_id bigint, year int, pumping_gw double")
+    plan = SimpleNamespace(plan_capacity=capacity, plan_dispatch=dispatch, plan_pumping=pumping, plans=fl.plan_ids(capacity))
+    rows = {r["technology"]: r for r in jobs.plan_results(plan).collect()}
+    assert {r["scenario_id"] for r in rows.values()} == {"EFF_low_high_40_high"}
+    assert {t: (r["capacity_gw"], r["generation_gwh"], r["pumping_gwh"]) for t, r in rows.items()} == {
+        "PV": (5.0, 3.0, None), "gas": (None, 4.0, None), "step": (None, None, 0.25)}
