@@ -2,12 +2,14 @@
 
 A word is a run of letters, of digits or of other signs.  A text's features
 are its distinct words and pairs of neighbouring words, hashed to a fixed
-number of slots; a text is scored by adding the weights of its slots.
+number of slots; a text is scored by adding the weights of its slots.  On
+request the beginnings of longer words count as words too, so that a word is
+known again with endings that no training text had.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,8 +30,11 @@ _KINDS[48:58] = 2
 _KINDS[65:91] = _KINDS[97:123] = _KINDS[128:] = 1
 
 
-def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct slots of each text, text after text, and where each text's slots begin (one more entry than texts)."""
+def features(texts: list[str | None], starts: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct slots of each text, text after text, and where each text's slots begin (one more entry than texts).
+
+    `starts` are the lengths in bytes of the word beginnings that count as words.
+    """
     data = np.frombuffer(b"\n".join([(x or "").encode() for x in texts]) + b"\n", np.uint8)
     kinds = _KINDS[data]
     cuts = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
@@ -39,11 +44,16 @@ def features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     start, end = start[word], end[word]
     edges = np.cumsum([0, *(len((x or "").encode()) + 1 for x in texts)])
     owner = np.searchsorted(edges, start, "right").astype(np.uint64) - np.uint64(1)
-    one = run_hash(prefix_hash(data), start, end)
+    prefixes = prefix_hash(data)
+    one = run_hash(prefixes, start, end)
     same = owner[1:] == owner[:-1]
     two = mix(one[:-1] * np.uint64(3) + one[1:])[same]
     shift = np.uint64(64 - BITS)
-    slots = np.unique(np.concatenate([owner << np.uint64(BITS) | one >> shift, owner[1:][same] << np.uint64(BITS) | two >> shift]))
+    found = [owner << np.uint64(BITS) | one >> shift, owner[1:][same] << np.uint64(BITS) | two >> shift]
+    for length in starts:
+        longer = end - start > length
+        found.append(owner[longer] << np.uint64(BITS) | run_hash(prefixes, start[longer], start[longer] + length) >> shift)
+    slots = np.unique(np.concatenate(found))
     bounds = np.searchsorted(slots, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(BITS))
     return (slots & np.uint64((1 << BITS) - 1)).astype(np.uint32), bounds
 
@@ -97,21 +107,31 @@ def score(weights: np.ndarray, slots: np.ndarray, bounds: np.ndarray, values: np
     return probability(total[bounds[1:]] - total[bounds[:-1]] + tail[0] + values @ tail[1:])
 
 
-def train_chain(labelled: DataFrame, categories: list[str]) -> np.ndarray:
+@dataclass(frozen=True)
+class Chain:
+    """What a chain of classifiers has learnt: a row of weights per category, and above which probability the last one holds."""
+
+    weights: np.ndarray
+    starts: tuple[int, ...] = ()
+    cut: float = 0.5
+
+
+def train_chain(labelled: DataFrame, categories: list[str], starts: tuple[int, ...] = (), choose_cut: Callable[[np.ndarray, np.ndarray], float] | None = None) -> Chain:
     """Train one classifier per category, each also fed the probabilities of those before it.
 
     What later classifiers see of earlier ones while training are predictions
     for rows left out of the earlier one's training, as it will be for new
     texts.  `labelled` has doc_id, text and a 0/1 column per category (null:
     unknown) and must be a bounded sample, since one task learns from it.
-    Returns a row of weights per category; without rows all are 0.
+    `choose_cut` sets the last category's cut from such predictions and the
+    labels.  Without rows all weights are 0.
     """
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                found, bounds = features(batch.column("text").to_pylist())
+                found, bounds = features(batch.column("text").to_pylist(), starts)
                 packed = pa.array([found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(batch.column(c) for c in categories), packed], names=["doc_id", *categories, "slots"])
 
@@ -123,6 +143,7 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> np.ndarray:
         texts = [np.frombuffer(x, np.uint32) for x in rows.column("slots").to_pylist()]
         fold = np.arange(len(texts)) % FOLDS
         values = np.zeros((len(texts), 0))
+        cut = Chain.cut
         weights = np.zeros((len(categories), (1 << BITS) + len(categories)), np.float32)
         for k, category in enumerate(categories):
             labels = np.array([np.nan if x is None else x for x in rows.column(category).to_pylist()], float)
@@ -133,21 +154,26 @@ def train_chain(labelled: DataFrame, categories: list[str]) -> np.ndarray:
                 return Leader(extra=k).learn([texts[i] for i in which], labels[which], values[which]).weights()
 
             weights[k, : (1 << BITS) + 1 + k] = fit(known)
-            if k + 1 < len(categories):
+            last = k + 1 == len(categories)
+            if not last or choose_cut:
                 unseen = np.zeros(len(texts))
                 for f in range(FOLDS):
                     w = fit(known & (fold != f))
                     for i in np.flatnonzero(fold == f):
                         unseen[i] = probability(w[texts[i]].sum() + w[1 << BITS] + values[i] @ w[(1 << BITS) + 1 :])
+                if last:
+                    cut = float(choose_cut(unseen[known], labels[known]))
                 values = np.column_stack([values, unseen])
-        yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in weights], pa.binary()), pa.array(range(len(categories)))], names=["weights", "category"])
+        yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in weights], pa.binary()), pa.array(range(len(categories))), pa.array([cut] * len(categories))], names=["weights", "category", "cut"])
 
     fields = ", ".join(f"`{c}` int" for c in categories)
     packed = labelled.select("doc_id", "text", *(F.col(c).cast("int").alias(c) for c in categories)).mapInArrow(slots, f"doc_id long, {fields}, slots binary")
     # One row for each labelled id, however often the id occurs.
     single = packed.groupBy("doc_id").agg(F.min(F.struct("slots", *categories)).alias("row")).select(F.xxhash64("doc_id").alias("order"), "row.*")
-    trained = single.repartition(1).mapInArrow(learn, "weights binary, category long").orderBy("category").collect()
-    return np.stack([np.frombuffer(r["weights"], np.float32) for r in trained]) if trained else np.zeros((len(categories), (1 << BITS) + len(categories)), np.float32)
+    trained = single.repartition(1).mapInArrow(learn, "weights binary, category long, cut double").orderBy("category").collect()
+    if not trained:
+        return Chain(np.zeros((len(categories), (1 << BITS) + len(categories)), np.float32), starts)
+    return Chain(np.stack([np.frombuffer(r["weights"], np.float32) for r in trained]), starts, trained[-1]["cut"])
 
 
 def held_out() -> F.Column:
@@ -167,7 +193,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, categories: list[str], l
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `limit` bounds what is broadcast
 
 
-def add_probabilities(docs: DataFrame, weights: np.ndarray, names: list[str]) -> DataFrame:
+def add_probabilities(docs: DataFrame, chain: Chain, names: list[str]) -> DataFrame:
     """Add each category's probability for every whole text; null and empty texts have no words and get the base rate.
 
     Every other column is kept; columns named like the added ones are replaced.
@@ -176,13 +202,14 @@ def add_probabilities(docs: DataFrame, weights: np.ndarray, names: list[str]) ->
 
     kept = docs.drop(*names)
     schema = StructType([*kept.schema.fields, *(StructField(n, DoubleType()) for n in names)])
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(chain.weights)
+    starts = chain.starts
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                slots, bounds = features(batch.column("text").to_pylist())
+                slots, bounds = features(batch.column("text").to_pylist(), starts)
                 values = np.zeros((batch.num_rows, 0))
                 for k, w in enumerate(shared.value):
                     values = np.column_stack([values, score(w[: (1 << BITS) + 1 + k], slots, bounds, values)])

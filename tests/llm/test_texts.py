@@ -15,7 +15,7 @@ from gridspark.llm.components import components
 from gridspark.llm.quality import drop_junk, score_quality
 from gridspark.llm.secret_scan import Scanner, find_secrets, redact_secrets
 from gridspark.llm.suffix_array import common_prefixes, suffix_array
-from gridspark.llm.toxicity import score_toxicity
+from gridspark.llm.toxicity import choose_cut, predict_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, keys string, _kept int"
 
@@ -134,3 +134,28 @@ def test_classifiers_on_held_out_rows(spark):
     assert np.mean([(toxic[i] >= 0.5) == t for i, (_, t) in truth.items()]) > 0.97
     assert drop_junk(docs, labels).columns == docs.columns
     assert {r["score"] for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_rare_and_inflected_insults_are_found(spark):
+    r = random.Random(6)
+    # Made-up words; "blarg" stands for an insult that takes a new ending each time.
+    def text(toxic: bool) -> str:
+        words = ["".join(r.choices("aeiourstln", k=5)) for _ in range(60)]
+        return " ".join([*words, *("blarg" + "".join(r.choices("aeiourstln", k=4)) for _ in range(2 * toxic))])
+
+    rows = [(i, 1, int(i % 12 == 0)) for i in range(1500)]
+    docs = spark.createDataFrame([(i, text(bool(t))) for i, _, t in rows], "doc_id long, text string")
+    found = predict_toxicity(docs, spark.createDataFrame(rows, "doc_id long, quality int, toxic int")).where("held_out").collect()
+    toxic = [r["predicted"] for r in found if r["doc_id"] % 12 == 0]
+    others = [r["predicted"] for r in found if r["doc_id"] % 12]
+    assert len(toxic) > 20 and np.mean(toxic) >= 0.9 and np.mean(others) <= 0.03
+
+
+def test_cut_keeps_recall_and_few_false_alarms():
+    labels = np.repeat([1, 0], [100, 1000])
+    apart = np.concatenate([np.linspace(0.2, 0.9, 100), np.linspace(0, 0.1, 1000)])
+    cut = choose_cut(apart, labels)
+    assert (apart[:100] > cut).sum() == 95 and not (apart[100:] > cut).any()
+    mixed = np.concatenate([np.linspace(0, 1, 100), np.linspace(0, 0.5, 1000)])
+    assert (mixed[100:] > choose_cut(mixed, labels)).sum() == 10
+    assert choose_cut(apart[:100], labels[:100]) == 0.5
