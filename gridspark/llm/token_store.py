@@ -4,8 +4,9 @@ Ids are stored as directly addressable codes: each id is cut into chunks of 8
 bits; the first level holds the lowest chunk of every id, the next level the
 next chunk of those ids that have one, and so on.  A bitmap per level marks
 the ids that go on, and a directory of counts turns a position on one level
-into the position on the next.  A lookup therefore reads one byte per level,
-wherever the token lies.
+into the position on the next.  A lookup therefore reads one chunk per level
+and the few bytes that lead to the next, wherever the token lies.  A footer in
+each shard says where its blocks of codes begin and with which token.
 
 A store is a folder of shard files in ascending doc_id order, with a manifest
 that says at which token of the corpus each shard begins.  It is a Spark data
@@ -20,7 +21,8 @@ import json
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,22 +42,36 @@ BLOCK_TOKENS = 1 << 19
 MANIFEST = "manifest.json"
 
 
+def code_at(read: Callable[[int, int], bytes | memoryview], i: int) -> int:
+    """The id at position `i` of packed codes; `read` gives so many bytes from an offset in them."""
+    value, at = 0, 8 * LEVELS
+    for level, n in enumerate(struct.unpack(f"<{LEVELS}Q", read(0, at))):
+        bits_at = at + n
+        ranks_at = bits_at + -(-n // 8)
+        value |= read(at + i, 1)[0] << 8 * level
+        step, within = divmod(i, RANK_STEP)
+        bits = np.unpackbits(np.frombuffer(read(bits_at + step * RANK_STEP // 8, within // 8 + 1), np.uint8), bitorder="little")
+        if not bits[within]:
+            break
+        i = int.from_bytes(read(ranks_at + 4 * step, 4), "little") + int(bits[:within].sum())
+        at = ranks_at + 4 * -(-n // RANK_STEP)
+    return value
+
+
 class Codes:
     """A sequence of unsigned 32-bit ids as directly addressable codes over a buffer."""
 
     def __init__(self, buffer: bytes | memoryview):
-        view = memoryview(buffer)
+        self.view = view = memoryview(buffer)
         sizes = struct.unpack_from(f"<{LEVELS}Q", view)
         at = 8 * LEVELS
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
         for n in sizes:
             chunks = np.frombuffer(view, np.uint8, n, at)
             at += n
             bits = np.frombuffer(view, np.uint8, -(-n // 8), at)
-            at += len(bits)
-            ranks = np.frombuffer(view[at : at + 4 * -(-n // RANK_STEP)], "<u4")
-            at += 4 * len(ranks)
-            self.levels.append((chunks, bits, ranks))
+            at += len(bits) + 4 * -(-n // RANK_STEP)
+            self.levels.append((chunks, bits))
 
     @staticmethod
     def pack(ids: np.ndarray) -> bytes:
@@ -73,22 +89,14 @@ class Codes:
         return len(self.levels[0][0])
 
     def __getitem__(self, i: int) -> int:
-        value, shift = 0, 0
-        for chunks, bits, ranks in self.levels:
-            value |= int(chunks[i]) << shift
-            if not bits[i >> 3] >> (i & 7) & 1:
-                break
-            start = i // RANK_STEP * RANK_STEP
-            before = np.unpackbits(bits[start >> 3 : (i >> 3) + 1], bitorder="little")[: i - start]
-            i, shift = int(ranks[i // RANK_STEP]) + int(before.sum()), shift + 8
-        return value
+        return code_at(lambda at, size: self.view[at : at + size], i)
 
     def all(self) -> np.ndarray:
         """Every id, decoded level by level."""
         out = self.levels[0][0].astype("<u4")
         where = np.arange(len(out))
         for level in range(1, LEVELS):
-            chunks, bits, _ = self.levels[level - 1]
+            chunks, bits = self.levels[level - 1]
             where = where[np.unpackbits(bits, count=len(chunks), bitorder="little").astype(bool)]
             if not len(where):
                 break
@@ -128,7 +136,11 @@ class TokenStore(DataSource):
 
 
 class ShardWriter(DataSourceArrowWriter):
-    """Writes each partition as one shard: blocks of codes, each behind its documents' ids and ends."""
+    """Writes each partition as one shard: blocks of codes, each behind its documents' ids and ends, and a footer.
+
+    The footer is an empty block's head, the offset and first token of each
+    block's codes, and the number of blocks.
+    """
 
     def __init__(self, path: str):
         self.path = path
@@ -139,7 +151,7 @@ class ShardWriter(DataSourceArrowWriter):
         store, folder = _open(self.path)
         store.create_dir(folder, recursive=True)
         name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.tokens"
-        docs, tokens, held = 0, 0, []
+        docs, tokens, held, index = 0, 0, [], []
         with store.open_output_stream(f"{folder}/{name}") as out:
 
             def flush() -> None:
@@ -148,7 +160,9 @@ class ShardWriter(DataSourceArrowWriter):
                 keys = np.array([k or 0 for k, _ in held], "<i8")
                 nulls = np.array([k is None for k, _ in held], np.uint8)
                 ends = np.cumsum([len(x) // 4 for _, x in held]).astype("<i8")
-                out.write(struct.pack("<QQ", len(held), len(codes)) + keys.tobytes() + nulls.tobytes() + ends.tobytes() + codes)
+                head = struct.pack("<QQ", len(held), len(codes)) + keys.tobytes() + nulls.tobytes() + ends.tobytes()
+                index.append((out.tell() + len(head), tokens - len(ids)))
+                out.write(head + codes)
                 held.clear()
 
             waiting = 0
@@ -161,6 +175,7 @@ class ShardWriter(DataSourceArrowWriter):
                         waiting = 0
             if held:
                 flush()
+            out.write(struct.pack("<QQ", 0, 0) + np.array(index, "<u8").tobytes() + struct.pack("<Q", len(index)))
         return Written(TaskContext.get().partitionId(), name, docs, tokens)
 
     def commit(self, messages: Sequence[WriterCommitMessage | None]) -> None:
@@ -218,14 +233,41 @@ def blocks(path: str, file: str) -> Iterator[tuple[list[int | None], np.ndarray,
     """The blocks of a shard: documents, the end of each in tokens, and the codes."""
     store, folder = _open(path)
     with store.open_input_stream(f"{folder}/{file}") as data:
-        while head := data.read(16):
-            n, size = struct.unpack("<QQ", head)
+        while (head := struct.unpack("<QQ", data.read(16)))[0]:
+            n, size = head
             keys = np.frombuffer(data.read(8 * n), "<i8").tolist()
             nulls = data.read(n)
             ends = np.frombuffer(data.read(8 * n), "<i8")
             yield [None if x else k for k, x in zip(keys, nulls, strict=True)], ends, Codes(data.read(size))
 
 
+class StoredTokens:
+    """The tokens of a store by their place in the corpus: `StoredTokens(path)[i]` reads a few bytes of one shard."""
+
+    def __init__(self, path: str):
+        self.store, self.folder = _open(path)
+        self.shards = manifest(path)
+        self.starts = [s["start"] for s in self.shards]
+        self.indexes: dict[str, np.ndarray] = {}
+
+    def __len__(self) -> int:
+        return self.starts[-1] + self.shards[-1]["tokens"] if self.shards else 0
+
+    def __getitem__(self, i: int) -> int:
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        shard = self.shards[bisect_right(self.starts, i) - 1]
+        i -= shard["start"]
+        with self.store.open_input_file(f"{self.folder}/{shard['file']}") as data:
+            if shard["file"] not in self.indexes:
+                end = data.size() - 8
+                size = 16 * int.from_bytes(data.read_at(8, end), "little")
+                self.indexes[shard["file"]] = np.frombuffer(data.read_at(size, end - size), "<u8").reshape(-1, 2).astype(np.int64)
+            index = self.indexes[shard["file"]]
+            codes, first = index[np.searchsorted(index[:, 1], i, "right") - 1].tolist()
+            return code_at(lambda at, size: data.read_at(size, codes + at), i - first)
+
+
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int | None = 2) -> None:
     """Encode every whole text, end each document with `end_id`, and store all in ascending doc_id order.
 

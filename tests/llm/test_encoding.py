@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from gridspark.llm.byte_pairs import PATTERN, BytePairs, encode_texts, token_digests
 from gridspark.llm.packing import pack_documents
-from gridspark.llm.token_store import Codes, read_tokens, token_checksums, write_tokens
+from gridspark.llm.token_store import Codes, StoredTokens, TokenStore, blocks, manifest, read_tokens, token_checksums, write_tokens
 from gridspark.llm.vocabulary import word_memory
 from gridspark.llm.words import WordMemory
 
@@ -87,6 +87,23 @@ def test_store_reads_back_in_order(spark, rows, tmp_path):
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_store_gives_any_token(spark, tmp_path, monkeypatch):
+    path, r = str(tmp_path / "tokens"), np.random.default_rng(1)
+    documents = [r.choice([0, 7, 256, 70_000, 2**32 - 1], n).astype("<u4") for n in (300_000, 300_000, 0, 50_000, 150_000, 3, 200_000, 0)]
+    spark.dataSource.register(TokenStore)
+    stored = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(documents)], "doc_id long, ids binary")
+    stored.repartitionByRange(2, "doc_id").sortWithinPartitions("doc_id").write.format("token_store").mode("append").save(path)
+    shards = manifest(path)
+    assert len(shards) == 2 and max(sum(1 for _ in blocks(path, s["file"])) for s in shards) == 2
+    monkeypatch.setattr(Codes, "all", None)  # a lookup decodes no block
+    tokens, whole = StoredTokens(path), np.concatenate(documents)
+    edges = [x for s in shards for x in (s["start"], s["start"] + s["tokens"] - 1)]
+    places = [*edges, *range(599_990, 600_010), *r.integers(0, len(whole), 300).tolist()]
+    assert len(tokens) == len(whole) and [tokens[i] for i in places] == whole[places].tolist()
+    with pytest.raises(IndexError):
+        tokens[len(whole)]
+
+
 def test_packing_loses_and_pads_nothing(spark, rows):
     unique = rows.where("doc_id < 300")
     ids = {d: reference(t) + [0] for d, t, _ in unique.collect()}
