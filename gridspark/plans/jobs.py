@@ -5,10 +5,13 @@ what is left to run after a stop.
 Jobs that write take an output folder; when none is given they use a fresh
 folder under the session's shared checkpoint folder (``spark.checkpoint.dir``)
 and, when the session names none, return the same result without writing.
+The sweep's results are the exception: their folder there is the same for every
+run on a study and zone, so that a later run finds what is done.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import reduce
 
@@ -33,6 +36,16 @@ def _out_dir(spark: SparkSession, out_dir: str | None, name: str) -> str | None:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}" if base else None
 
 
+def sweep_store(spark: SparkSession, data_dir: str, zone: str = Z) -> str | None:
+    """The folder of a study's sweep results under the shared folder, by the study's path and zone.
+
+    It doesn't tell changed inputs at the same path apart: sweep again after a change.
+    """
+    base = shared_dir(spark)
+    study = hashlib.sha256(f"{data_dir.rstrip('/')}\n{zone}".encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/scenario-results-{study}" if base else None
+
+
 # ---- preparation ------------------------------------------------------------------
 def prepared_tables(s: Study) -> dict[str, DataFrame]:
     """Every prepared input of a study, by table name."""
@@ -199,7 +212,7 @@ def sweep_scenarios(spark: SparkSession, data_dir: str, zone: str = Z, store_dir
     j = j.join(best, "scenario_id", "left").withColumn("chosen", F.coalesce(F.col("_best") == F.col("plan_id"), F.lit(False)))
     out = j.select("scenario_id", F.col("plan_id").cast("bigint"), "fixed_meur", "variable_meur", "cost_meur",
                    "merit_variable_meur", "merit_shortfall_gwh", "violations", "passes", "chosen")
-    target = _out_dir(spark, store_dir, "scenario-results")
+    target = store_dir or sweep_store(spark, data_dir, zone)
     if target:
         result_store.write_scenario_results(out, target)
         return result_store.read_scenario_results(spark, target).select(*out.columns)
@@ -236,11 +249,15 @@ def scenario_result_store(spark: SparkSession, data_dir: str, store_dir: str | N
     return out
 
 
-def pending_scenarios(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """(scenario_id, plan_id) pairs of the sweep without a committed result in ``store_dir``."""
+def pending_scenarios(spark: SparkSession, data_dir: str, store_dir: str | None = None, zone: str = Z) -> DataFrame:
+    """(scenario_id, plan_id) pairs of the sweep without a committed result.
+
+    Results are looked for in ``store_dir``, by default where the sweep of this
+    study and zone keeps them; without a shared folder nothing is stored and
+    every pair is pending.
+    """
     s = Study.shared(spark, data_dir)
     pairs = s.plans.select("plan_id", F.inline(scenario_array())).select(
         F.concat_ws("_", *sc.AXIS_NAMES).alias("scenario_id"), F.col("plan_id").cast("bigint"))
-    if store_dir is None:
-        return pairs
-    return sc.pending_pairs(pairs, result_store.committed_pairs(spark, store_dir))
+    store = store_dir or sweep_store(spark, data_dir, zone)
+    return sc.pending_pairs(pairs, result_store.committed_pairs(spark, store)) if store else pairs

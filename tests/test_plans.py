@@ -174,6 +174,14 @@ def test_pending_pairs_shrink_as_results_commit(spark, sf_dir, tmp_path):
     assert jobs.pending_scenarios(spark, sf_dir, store).count() == n - done.count()
 
 
+def test_nothing_is_pending_after_a_sweep(spark, small_dir):
+    before = jobs.pending_scenarios(spark, small_dir).count()
+    assert before == 432 * spark.read.parquet(f"{small_dir}/plan_capacity.parquet").select("plan_id").distinct().count()
+    assert jobs.sweep_scenarios(spark, small_dir).count() == before
+    assert jobs.pending_scenarios(spark, small_dir).count() == 0
+    assert jobs.pending_scenarios(spark, small_dir, zone="another zone").count() == before
+
+
 def _fixed_by_brute_force(pairs, cap, costs):
     every = cap.where("cap IS NOT NULL").crossJoin(pairs.select("scenario_id").distinct())
     per_scenario = every.join(costs.select("scenario_id", "year", "technology", "fixed_cost"),
