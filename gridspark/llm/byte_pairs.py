@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.llm import tables
-from gridspark.llm.words import WordMemory
+from gridspark.llm.words import CHUNK_ROWS, WordMemory
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REPEATING = 10  # runs shorter than this recur in many words and are remembered
@@ -151,8 +151,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", ids: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, memory = _loaded(ranks_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for at in range(0, whole.num_rows, CHUNK_ROWS):
+                batch = whole.slice(at, CHUNK_ROWS)
                 found = memory.encode([x or "" for x in batch.column(text).to_pylist()])
                 columns = [*batch.columns, pa.array(found, pa.binary())]
                 if decoded:
@@ -172,8 +172,8 @@ def token_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, memory = _loaded(ranks_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for at in range(0, whole.num_rows, CHUNK_ROWS):
+                batch = whole.slice(at, CHUNK_ROWS)
                 found = memory.encode([x or "" for x in batch.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [

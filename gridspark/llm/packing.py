@@ -23,14 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.llm import tables
 from gridspark.llm.vocabulary import word_memory
+from gridspark.llm.words import CHUNK_ROWS
 
 WINDOW = 1024
 SHORTEST = 64
 STEP_TOKENS = 1 << 16
 ROUND = 512
 
-SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tier int, step_id long"
+SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tier int, step_id long, ids binary"
 NAMES = [x.split()[0] for x in SCHEMA.split(", ")]
+ARROW = {"tier": pa.int32(), "ids": pa.binary()}
 
 
 class Packer:
@@ -66,7 +68,7 @@ class Packer:
         self.dealt[tier] += tier
         offset = 0
         for size, _, doc_id, start, ids, tokens in pieces:
-            self.rows.append((doc_id, start, size, zlib.crc32(ids), tokens, self.next_id, offset, tier, self.first_id + step))
+            self.rows.append((doc_id, start, size, zlib.crc32(ids), tokens, self.next_id, offset, tier, self.first_id + step, ids))
             offset += size
         self.next_id += 1
 
@@ -109,7 +111,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, window: in
 
     Returns a row per piece: doc_id, where it starts in its document, its
     length and checksum, the document's length, the sequence and the offset
-    there, the sequence's tier and its step group.  Each token lies in exactly
+    there, the sequence's tier, its step group, and the piece's ids as
+    little-endian unsigned 32-bit integers.  Each token lies in exactly
     one piece.  Null and empty texts hold the end id alone; rows with a null
     or repeated doc_id are packed like any other.  Other columns are not read.
     """
@@ -123,20 +126,21 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, window: in
 
         def out(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
             for at in range(0, len(rows), 10_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int32() if n == "tier" else pa.int64()) for n, x in zip(NAMES, zip(*rows[at : at + 10_000]), strict=True)], names=NAMES)
+                yield pa.RecordBatch.from_arrays([pa.array(x, ARROW.get(n, pa.int64())) for n, x in zip(NAMES, zip(*rows[at : at + 10_000]), strict=True)], names=NAMES)
 
         for whole in batches:
-            for at in range(0, whole.num_rows, ROUND):
-                batch = whole.slice(at, ROUND)
+            for at in range(0, whole.num_rows, CHUNK_ROWS):
+                batch = whole.slice(at, CHUNK_ROWS)
                 texts = [x or "" for x in batch.column("text").to_pylist()]
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), memory.encode(texts), strict=True):
+                for i, (doc_id, ids) in enumerate(zip(batch.column("doc_id").to_pylist(), memory.encode(texts), strict=True), 1):
                     packer.add(doc_id, ids + end)
-                yield from out(packer.pack())
+                    if i % ROUND == 0 or i == len(texts):
+                        yield from out(packer.pack())
         yield from out(packer.pack(last=True))
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents of a corpus folder."""
-    return pack_documents(tables.table(spark, folder, "documents"), tables.tokenizer_file("byte_bpe_50k.json"))
+    """Where the parts of all documents of a corpus folder lie in packed sequences."""
+    return pack_documents(tables.table(spark, folder, "documents"), tables.tokenizer_file("byte_bpe_50k.json")).drop("ids")

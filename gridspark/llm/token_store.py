@@ -35,6 +35,7 @@ from pyspark.sql.types import StructType
 
 from gridspark.llm import tables
 from gridspark.llm.vocabulary import word_memory
+from gridspark.llm.words import CHUNK_ROWS
 
 LEVELS = 4
 RANK_STEP = 512  # ids between two entries of a rank directory
@@ -180,6 +181,8 @@ class ShardWriter(DataSourceArrowWriter):
 
     def commit(self, messages: Sequence[WriterCommitMessage | None]) -> None:
         store, folder = _open(self.path)
+        if store.get_file_info(f"{folder}/{MANIFEST}").type != fs.FileType.NotFound:
+            raise FileExistsError(f"{self.path} holds a token store already; a store is written once")
         shards, start = [], 0
         for shard in sorted((m for m in messages if isinstance(m, Written)), key=lambda m: m.order):
             if shard.docs:
@@ -273,15 +276,16 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int | None
 
     Null and empty texts hold the end id alone.  Rows with a null doc_id come
     first; repeated doc_ids are ordered by their text.  Other columns are not
-    read.  The folder must be one that all executors reach.
+    read.  The folder must be one that all executors reach, and may not hold a
+    store already.
     """
     end = b"" if end_id is None else struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = word_memory(vocabulary)
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for at in range(0, whole.num_rows, CHUNK_ROWS):
+                batch = whole.slice(at, CHUNK_ROWS)
                 ids = [x + end for x in memory.encode([x or "" for x in batch.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 

@@ -28,8 +28,10 @@ def usable(vector: str) -> Column:
 
 
 def as_matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Rows of equally long arrays of doubles as a matrix."""
+    """Rows of equally long arrays of doubles as a matrix; other rows are an error."""
     flat = column.combine_chunks()
+    if len(flat) and len(set(flat.value_lengths().unique().to_pylist())) > 1:
+        raise ValueError("vectors differ in length")
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1) if len(flat) else np.zeros((0, 0))
 
 

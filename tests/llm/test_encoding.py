@@ -83,6 +83,9 @@ def test_store_reads_back_in_order(spark, rows, tmp_path):
     assert sorted((r["doc_id"] or -1, r["n_tokens"], r["ids_crc32"]) for r in found) == sorted((d or -1, len(i), zlib.crc32(array("I", i).tobytes())) for d, i in expected)
     starts = np.cumsum([0, *(r["n_tokens"] for r in found)])
     assert [r["start"] for r in found] == starts[:-1].tolist()
+    with pytest.raises(Exception, match="a store is written once"):
+        write_tokens(rows.limit(1), str(tmp_path / "tokens"), VOCABULARY)
+    assert read_tokens(spark, str(tmp_path / "tokens")).count() == len(found)
     write_tokens(rows.limit(0), str(tmp_path / "none"), VOCABULARY)
     assert read_tokens(spark, str(tmp_path / "none")).count() == 0
 
@@ -112,6 +115,7 @@ def test_packing_loses_and_pads_nothing(spark, rows):
         assert pieces.length.sum() == len(ids[doc_id]) == pieces.doc_tokens.iloc[0]
         assert pieces.start.tolist() == np.cumsum([0, *pieces.length])[:-1].tolist()
         assert [zlib.crc32(array("I", ids[doc_id][a : a + n]).tobytes()) for a, n in zip(pieces.start, pieces.length, strict=True)] == pieces.ids_crc32.tolist()
+        assert b"".join(pieces.ids) == array("I", ids[doc_id]).tobytes()
     assert packed.doc_id.nunique() == len(ids)
     for _, pieces in packed.sort_values("offset").groupby("sequence_id"):
         size = int(pieces.length.sum())

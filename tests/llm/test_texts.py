@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridspark.llm import ngram_join, repeats
 from gridspark.llm.components import components
@@ -132,7 +133,9 @@ def test_classifiers_on_held_out_rows(spark):
     assert len(good) == len(toxic) == 802 and all(0 <= s <= 1 for s in good.values())
     assert np.mean([(good[i] >= 0.7) == q for i, (q, _) in truth.items()]) > 0.97
     assert np.mean([(toxic[i] >= 0.5) == t for i, (_, t) in truth.items()]) > 0.97
-    assert drop_junk(docs, labels).columns == docs.columns
+    both = docs.withColumn("_score", F.lit("x"))
+    kept = drop_junk(both, labels)
+    assert kept.columns == both.columns and {r["score"] for r in kept.select("score").distinct().collect()} == {"s"}
     assert {r["score"] for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from gridspark.llm import vector_search
 from gridspark.llm.bit_slices import top_rows
 from gridspark.llm.hamming_index import nearest
-from gridspark.llm.vector_search import every, usable
+from gridspark.llm.vector_search import as_matrix, every, usable
 
 
 def brute(rows: dict[int, np.ndarray], k: int) -> dict[int, list[tuple]]:
@@ -45,3 +47,8 @@ def test_nearest_neighbours_recall(spark):
 def test_unusable_vectors(spark):
     rows = [(1, [1.0, None]), (2, [float("nan"), 1.0]), (3, [float("-inf"), 1.0]), (4, None), (5, []), (6, [0.0, 1.0])]
     assert [r["vec_id"] for r in spark.createDataFrame(rows, "vec_id long, vector array<double>").where(usable("vector")).collect()] == [6]
+
+
+def test_vectors_of_unequal_length_are_an_error():
+    with pytest.raises(ValueError, match="differ in length"):
+        as_matrix(pa.chunked_array([[[1.0, 2.0, 3.0], [4.0]]]))
