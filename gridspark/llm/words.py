@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CUT = re.compile(r"(?<=[^\s\u180e]) ")
-CHUNK_CHARACTERS = 1 << 24
+CHUNK_CHARACTERS = 1 << 22
 CHUNK_ROWS = 2048  # what callers should encode at once: more texts share more words, and take more memory
 
 
@@ -33,7 +33,7 @@ class WordMemory:
     handles each distinct word of a chunk.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 6_000_000):
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 4_000_000):
         self._encode_parts = encode_parts
         self._encode_words = encode_words or encode_parts
         self._limit = limit
@@ -69,7 +69,7 @@ class WordMemory:
         first, last, n = starts[:-1], starts[1:] - 1, len(parts)
         flat = parts.flatten()
         coded = flat.dictionary_encode()
-        index = coded.indices.to_numpy().astype(np.int64)
+        index = coded.indices.to_numpy()
         inner = np.ones(len(index), bool)
         inner[first] = inner[last] = False
         used = np.unique(index[inner])
@@ -80,7 +80,7 @@ class WordMemory:
         # The first part of a text has no space before it, and the last may end in white space.
         heads, tails = flat.take(pa.array(first)).to_pylist(), flat.take(pa.array(last)).to_pylist()
         ends = list(self._encode_parts([*heads, *(f" {x}" if more else "" for x, more in zip(tails, first < last))]))
-        place = np.zeros(len(coded.dictionary), np.int64)
+        place = np.zeros(len(coded.dictionary), np.int32)
         place[used] = np.arange(len(used))
         index = place[index]
         index[last] = len(used) + n + np.arange(n)
