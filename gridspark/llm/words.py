@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CUT = re.compile(r"(?<=[^\s\u180e]) ")
-CHUNK_CHARACTERS = 1 << 22
+CHUNK_CHARACTERS = 1 << 23
 CHUNK_ROWS = 2048  # what callers should encode at once: more texts share more words, and take more memory
 
 
@@ -33,7 +33,7 @@ class WordMemory:
     handles each distinct word of a chunk.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 4_000_000):
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 5_000_000):
         self._encode_parts = encode_parts
         self._encode_words = encode_words or encode_parts
         self._limit = limit
@@ -61,6 +61,7 @@ class WordMemory:
                 found[i] = ids
         if self._size > self._limit:
             self._known, self._size = {}, 0
+        pa.default_memory_pool().release_unused()
         return found
 
     def _join(self, parts: pa.ListArray) -> list[bytes | None]:
