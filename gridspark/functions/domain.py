@@ -41,6 +41,9 @@ CO2_PATHS = ("low", "medium", "high")
 RETROFIT_TARGETS = ("40", "50", "60", "70", "80", "90")
 NEW_NUCLEAR_COSTS = ("low", "medium", "high")
 
+# The scenario used when none is named.
+DEFAULT_SCENARIO = "EFF_low_high_40_high"
+
 # Default zone of the plan-level queries: the study's busy zone.
 DEFAULT_ZONE = "ZN-CENTRE"
 

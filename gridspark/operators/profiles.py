@@ -113,10 +113,15 @@ def average_load_factors(availability: DataFrame, factors: DataFrame) -> DataFra
 
 
 def reconcile_capacity_factor(current: DataFrame, monthly: DataFrame, factors: DataFrame) -> DataFrame:
-    """January capacity factor from raw hours against the one implied by week 1."""
-    jan = current.where(F.month("ts") == 1).groupBy("zone").agg(
-        F.sum("solar_mw").alias("solar"), F.sum("wind_mw").alias("wind"), F.count(F.lit(1)).alias("n"))
-    jan_long = jan.unpivot(["zone", "n"], ["solar", "wind"], "technology", "energy_mwh")
+    """January capacity factor from raw hours against the one implied by week 1.
+
+    A zone's output is the sum of its feeds' mean outputs, so the factor does
+    not depend on how many feeds share it.
+    """
+    feeds = current.where(F.month("ts") == 1).groupBy("zone", "feed_id").agg(
+        F.avg("solar_mw").alias("solar"), F.avg("wind_mw").alias("wind"))
+    jan = feeds.groupBy("zone").agg(F.sum("solar").alias("solar"), F.sum("wind").alias("wind"))
+    jan_long = jan.unpivot(["zone"], ["solar", "wind"], "technology", "output_mw")
     cap = monthly.where((F.col("kind") == "capacity_mw") & (F.col("month") == 1)).select(
         "zone", F.when(F.col("technology") == "PV", "solar").otherwise("wind").alias("technology"),
         F.col("value").alias("capacity_mw"))
@@ -124,8 +129,7 @@ def reconcile_capacity_factor(current: DataFrame, monthly: DataFrame, factors: D
         F.avg("PV").alias("solar"), F.avg("onshore").alias("wind")
     ).unpivot(["zone"], ["solar", "wind"], "technology", "week_factor")
     j = jan_long.join(cap, ["zone", "technology"], "left").join(wk, ["zone", "technology"], "left")
-    den = F.col("capacity_mw") * F.col("n")
-    raw = F.when(den != 0, F.try_divide("energy_mwh", den))
+    raw = F.when(F.col("capacity_mw") != 0, F.try_divide("output_mw", "capacity_mw"))
     j = j.withColumn("raw_factor", raw)
     ratio = F.when(F.col("raw_factor") != 0, F.try_divide("week_factor", "raw_factor"))
     return j.select("zone", "technology", "raw_factor", "week_factor", ratio.alias("ratio"))

@@ -31,6 +31,13 @@ def scenario_grid(spark: SparkSession) -> DataFrame:
     return df.select(F.concat_ws("_", *AXIS_NAMES).alias("scenario_id"), *AXIS_NAMES)
 
 
+def scenarios_with_plans(plan_capacity: DataFrame, default: str = domain.DEFAULT_SCENARIO) -> DataFrame:
+    """The grid with ``is_default`` and the number of candidate plans of each scenario."""
+    plans = plan_capacity.select("scenario_id", "plan_id").distinct().groupBy("scenario_id").agg(F.count("plan_id").alias("plans"))
+    found = scenario_grid(plan_capacity.sparkSession).join(plans, "scenario_id", "left")
+    return found.withColumns({"plans": F.coalesce("plans", F.lit(0)), "is_default": F.col("scenario_id") == default})
+
+
 def scenario_labels(scenario_id: str = "scenario_id") -> list:
     parts = F.split(F.col(scenario_id), "_")
     return [parts.getItem(i).alias(a) for i, a in enumerate(AXIS_NAMES)]

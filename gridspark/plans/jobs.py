@@ -24,7 +24,7 @@ from gridspark.operators import dispatch as di
 from gridspark.operators import scenarios as sc
 from gridspark.plans.study import Study
 from gridspark.session import shared_dir
-from gridspark.sources import csv_io, result_store
+from gridspark.sources import csv_io, parameter_files, result_store
 
 Z = domain.DEFAULT_ZONE
 
@@ -134,6 +134,22 @@ def write_parameter_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     return reduce(DataFrame.unionByName, parts)
 
 
+def check_parameter_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check hand-edited parameter files line by line; returns each line with its status, keys and value.
+
+    The good parameters are stored as one typed table, ``parameters``, and all
+    other lines with their status as ``quarantine``.
+    """
+    s = Study.shared(spark, data_dir)
+    checked = s.stage(parameter_files.checked_lines(s.raw("parameter_lines"), s.raw("model_inputs")))
+    out = _out_dir(spark, out_dir, "checked-parameters")
+    if out:
+        parameter_files.typed_parameters(checked).write.mode("overwrite").parquet(f"{out}/parameters")
+        bad = checked.where("status != 'ok'").select("line_id", "study_id", "file", "line_no", "status")
+        bad.join(s.raw("parameter_lines").select("line_id", "text"), "line_id").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return checked.select("line_id", "study_id", "file", "line_no", "status", *parameter_files.KEYS, "value")
+
+
 # ---- the sweep ----------------------------------------------------------------------------
 def scenario_array() -> F.Column:
     """The 432 scenarios as an array of label structs, generated from the axes."""

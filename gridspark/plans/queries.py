@@ -17,11 +17,13 @@ from gridspark.operators import costs as co
 from gridspark.operators import demand as de
 from gridspark.operators import dispatch as di
 from gridspark.operators import fleet as fl
+from gridspark.operators import fleet_runs as fr
 from gridspark.operators import forecast as fc
 from gridspark.operators import profiles as pr
+from gridspark.operators import scenarios as sc
 from gridspark.operators import timeseries as ts
 from gridspark.plans.study import Study
-from gridspark.sources import meter
+from gridspark.sources import meter, parameter_files
 
 Z = domain.DEFAULT_ZONE
 
@@ -425,3 +427,50 @@ def cheapest_passing_plan(spark: SparkSession, data_dir: str, zone: str = Z) ->
     s = Study.shared(spark, data_dir, zone)
     return _typed(di.cheapest_passing_plan(s.grid, s.plan_capacity, s.audit_summary, s.system_cost),
                   "scenario_id string, plan_id bigint, cost_meur double, status string")
+
+
+# ---- scenarios and the fleets run under them ---------------------------------------
+def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 432 scenarios with their labels, which one is the default, and how many candidate plans each has."""
+    return _typed(sc.scenarios_with_plans(Study.shared(spark, data_dir).plan_capacity),
+                  "scenario_id string, demand string, renewables string, co2 string, retrofit string, "
+                  "new_nuclear string, is_default boolean, plans bigint")
+
+
+def robust_fleets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate fleets by their worst regret over all scenarios."""
+    s = Study.shared(spark, data_dir)
+    return _typed(fr.robust_fleets(s.raw("sweep_runs"), s.fleet_costs, s.stage),
+                  "fleet_id bigint, scenarios bigint, max_regret_meur double, worst_scenario string, cheapest_in bigint, "
+                  "position int")
+
+
+def fleet_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fleet, the combination of assumptions that best explains where it is too expensive."""
+    s = Study.shared(spark, data_dir)
+    return _typed(fr.fleet_weak_spots(s.raw("sweep_runs"), s.fleet_costs),
+                  "fleet_id bigint, scenarios bigint, bad bigint, weak_spot string, covered bigint, hits bigint")
+
+
+def extension_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scenario, what extending the life of nuclear plants saves, and up to which refurbishment cost it pays."""
+    s = Study.shared(spark, data_dir)
+    return _typed(fr.extension_value(s.fleet_costs, s.raw("fleet_pathways")),
+                  "scenario_id string, extend_fleet bigint, extend_cost_meur double, close_fleet bigint, "
+                  "close_cost_meur double, saving_meur double, worth_up_to int")
+
+
+def sweep_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each scenario choice shifts the build-out: capacity range and medians per label, technology and year."""
+    s = Study.shared(spark, data_dir)
+    return _typed(fr.sweep_pathways(s.raw("fleet_pathways"), s.stage),
+                  "axis string, label string, technology string, year int, fleets bigint, min_gw double, "
+                  "median_gw double, max_gw double, median_twh double")
+
+
+# ---- parameter files ------------------------------------------------------------------
+def missing_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters that each hand-edited study leaves out."""
+    s = Study.shared(spark, data_dir)
+    return _typed(parameter_files.missing_parameters(s.raw("parameter_lines"), s.raw("model_inputs")),
+                  "study_id bigint, file string, key1 string, key2 string, key3 string, reason string")

@@ -196,10 +196,12 @@ AVERAGE_LOAD_FACTORS = f"""WITH {NUCLEAR}
 SELECT zone, technology, load_factor FROM load_factors"""
 
 RECONCILE_CAPACITY_FACTOR = f"""WITH {VRE_FACTORS},
+feeds AS (
+  SELECT zone, feed_id, avg(solar_mw) AS s, avg(wind_mw) AS w FROM cur WHERE month(ts) = 1 GROUP BY zone, feed_id
+),
 jan AS (
-  SELECT zone, 'solar' AS technology, sum(solar_mw) AS e, count(*) AS n FROM cur WHERE month(ts) = 1 GROUP BY zone
-  UNION ALL
-  SELECT zone, 'wind', sum(wind_mw), count(*) FROM cur WHERE month(ts) = 1 GROUP BY zone
+  SELECT zone, 'solar' AS technology, sum(s) AS mw FROM feeds GROUP BY zone
+  UNION ALL SELECT zone, 'wind', sum(w) FROM feeds GROUP BY zone
 ),
 cap AS (
   SELECT zone, CASE WHEN technology = 'PV' THEN 'solar' ELSE 'wind' END AS technology, value AS c
@@ -209,8 +211,8 @@ wk AS (
   SELECT zone, 'solar' AS technology, avg(pv) AS f FROM vre WHERE week = 1 GROUP BY zone
   UNION ALL SELECT zone, 'wind', avg(onshore) FROM vre WHERE week = 1 GROUP BY zone
 )
-SELECT j.zone, j.technology, j.e / NULLIF(c.c * j.n, 0) AS raw_factor, wk.f AS week_factor,
-       wk.f / NULLIF(j.e / NULLIF(c.c * j.n, 0), 0) AS ratio
+SELECT j.zone, j.technology, j.mw / NULLIF(c.c, 0) AS raw_factor, wk.f AS week_factor,
+       wk.f / NULLIF(j.mw / NULLIF(c.c, 0), 0) AS ratio
 FROM jan j LEFT JOIN cap c USING (zone, technology) LEFT JOIN wk USING (zone, technology)"""
 
 # Cost sheets: comments dropped, rows typed, repeats once, conflicting rows out.
@@ -935,6 +937,83 @@ SELECT g.scenario_id, CAST(r.plan_id AS BIGINT) AS plan_id, r.cost_meur,
 FROM grid g LEFT JOIN (SELECT * FROM ranked WHERE rk = 1) r USING (scenario_id)"""
 
 
+# The 432 scenarios and their labels.
+GRID = """
+grid AS (
+  SELECT concat_ws('_', demand, renewables, co2, retrofit, new_nuclear) AS scenario_id, *
+  FROM (SELECT unnest(['DEC', 'DIV', 'EFF', 'SOB']) AS demand), (SELECT unnest(['low', 'high']) AS renewables),
+       (SELECT unnest(['low', 'medium', 'high']) AS co2), (SELECT unnest(['40', '50', '60', '70', '80', '90']) AS retrofit),
+       (SELECT unnest(['low', 'medium', 'high']) AS new_nuclear)
+)"""
+
+SCENARIO_GRID = f"""WITH {GRID}
+SELECT g.*, g.scenario_id = 'EFF_low_high_40_high' AS is_default, count(DISTINCT p.plan_id) AS plans
+FROM grid g LEFT JOIN plan_capacity p USING (scenario_id) GROUP BY ALL"""
+
+# Each fleet's latest valid run in each scenario, and how much more it costs than the cheapest fleet there.
+FLEET_COSTS = f"""{GRID},
+valid AS (
+  SELECT r.fleet_id, g.scenario_id, r.cost_meur FROM sweep_runs r
+  JOIN grid g ON lower(g.scenario_id) = lower(regexp_replace(r.scenario_id, '^\\s+|\\s+$', '', 'g'))
+  WHERE status = 'done' AND finished_at IS NOT NULL AND cost_meur IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.fleet_id, g.scenario_id ORDER BY finished_at DESC, run_id DESC) = 1
+),
+costs AS (SELECT *, min(cost_meur) OVER (PARTITION BY scenario_id) AS least FROM valid),
+regrets AS (SELECT *, cost_meur - least AS regret FROM costs)"""
+
+ROBUST_FLEETS = f"""WITH {FLEET_COSTS},
+worst AS (
+  SELECT fleet_id, scenario_id FROM regrets
+  QUALIFY row_number() OVER (PARTITION BY fleet_id ORDER BY regret DESC, scenario_id) = 1
+),
+fleets AS (
+  SELECT f.fleet_id, count(regret) AS scenarios, max(regret) AS max_regret_meur,
+         count(*) FILTER (WHERE regret = 0) AS cheapest_in
+  FROM (SELECT DISTINCT fleet_id FROM sweep_runs) f LEFT JOIN regrets USING (fleet_id) GROUP BY f.fleet_id
+)
+SELECT fleet_id, scenarios, max_regret_meur, w.scenario_id AS worst_scenario, cheapest_in,
+       CASE WHEN scenarios = 432 THEN row_number() OVER (PARTITION BY scenarios = 432 ORDER BY max_regret_meur, fleet_id) END AS position
+FROM fleets LEFT JOIN worst w USING (fleet_id)"""
+
+EXTENSION_VALUE = f"""WITH {FLEET_COSTS},
+kinds AS (
+  SELECT fleet_id, bool_or(coalesce(technology = 'nuc_retrofit' AND capacity_gw > 0, false)) AS extends
+  FROM fleet_pathways GROUP BY fleet_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY scenario_id, extends ORDER BY cost_meur, fleet_id) AS n
+  FROM costs JOIN kinds USING (fleet_id)
+),
+found AS (
+  SELECT g.*, e.fleet_id AS extend_fleet, e.cost_meur AS extend_cost_meur, c.fleet_id AS close_fleet,
+         c.cost_meur AS close_cost_meur, c.cost_meur - e.cost_meur AS saving_meur
+  FROM grid g LEFT JOIN (SELECT * FROM ranked WHERE n = 1 AND extends) e USING (scenario_id)
+  LEFT JOIN (SELECT * FROM ranked WHERE n = 1 AND NOT extends) c USING (scenario_id)
+)
+SELECT scenario_id, extend_fleet, extend_cost_meur, close_fleet, close_cost_meur, saving_meur,
+       max(CASE WHEN saving_meur > 0 THEN CAST(retrofit AS INT) END)
+         OVER (PARTITION BY demand, renewables, co2, new_nuclear) AS worth_up_to
+FROM found"""
+
+SWEEP_PATHWAYS = f"""WITH {GRID},
+fleets AS (
+  SELECT fleet_id, g.* FROM (SELECT fleet_id, min(scenario_id) AS scenario_id FROM fleet_pathways GROUP BY fleet_id)
+  JOIN grid g USING (scenario_id)
+),
+labels AS (
+  SELECT fleet_id, axis, label FROM fleets UNPIVOT (label FOR axis IN (demand, renewables, co2, retrofit, new_nuclear))
+),
+dense AS (
+  SELECT fleet_id, t.technology, y.year, coalesce(p.capacity_gw, 0) AS gw, coalesce(p.generation_twh, 0) AS twh
+  FROM fleets CROSS JOIN (SELECT technology FROM technology_params) t
+  CROSS JOIN (SELECT CAST(unnest(range(2015, 2050, 2)) AS INT) AS year) y
+  LEFT JOIN fleet_pathways p USING (fleet_id, technology, year)
+)
+SELECT axis, label, technology, year, count(*) AS fleets, min(gw) AS min_gw, median(gw) AS median_gw, max(gw) AS max_gw,
+       median(twh) AS median_twh
+FROM labels JOIN dense USING (fleet_id) GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -997,4 +1076,8 @@ def reference_sql() -> dict[str, str]:
         "audit_bounds": AUDIT_BOUNDS,
         "plan_audit_summary": PLAN_AUDIT_SUMMARY,
         "cheapest_passing_plan": CHEAPEST_PASSING_PLAN,
+        "scenario_grid": SCENARIO_GRID,
+        "robust_fleets": ROBUST_FLEETS,
+        "extension_value": EXTENSION_VALUE,
+        "sweep_pathways": SWEEP_PATHWAYS,
     }

@@ -21,6 +21,7 @@ from gridspark.operators import costs as co
 from gridspark.operators import demand as de
 from gridspark.operators import dispatch as di
 from gridspark.operators import fleet as fl
+from gridspark.operators import fleet_runs as fr
 from gridspark.operators import forecast as fc
 from gridspark.operators import profiles as pr
 from gridspark.operators import scenarios as sc
@@ -308,3 +309,7 @@ class Study:
     @cached_property
     def system_cost(self) -> DataFrame:
         return self.stage(di.system_cost(self.plan_capacity, self.plan_dispatch, self.plans, self.plan_costs))
+
+    @cached_property
+    def fleet_costs(self) -> DataFrame:
+        return self.stage(fr.fleet_costs(self.raw("sweep_runs")))

@@ -13,6 +13,7 @@ RAW_TABLES = (
     "meter_readings", "vre_forecasts", "plant_units", "zone_monthly", "demand_outlook",
     "cost_sheets", "co2_prices", "technology_params", "month_availability",
     "plan_capacity", "plan_dispatch", "plan_pumping",
+    "sweep_runs", "fleet_pathways", "parameter_lines", "model_inputs",
 )
 
 

@@ -55,6 +55,10 @@ KEYS = {
     "cheapest_passing_plan": ["scenario_id"],
     "lcoe_chart_series": ["zone", "position"],
     "nuclear_cliff": ["year"],
+    "scenario_grid": ["scenario_id"],
+    "robust_fleets": ["fleet_id"],
+    "extension_value": ["scenario_id"],
+    "sweep_pathways": ["axis", "label", "technology", "year"],
 }
 AUDIT_KEY = ["plan_id", "rule", "technology", "year", "week", "hour", "lhs"]
 for _name in ("adequacy", "dispatchable", "renewables", "ramps", "capacity", "retrofit", "deployment", "lake_budget",
