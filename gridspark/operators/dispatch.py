@@ -233,6 +233,32 @@ def system_cost(plan_capacity: DataFrame, dispatch: DataFrame, plans: DataFrame,
                     "missing_cost")
 
 
+def plan_results(plan_capacity: DataFrame, dispatch: DataFrame, plans: DataFrame, scen_costs: DataFrame, costs: DataFrame, params: DataFrame) -> DataFrame:
+    """Capacity, energy, emissions and cost of each plan by technology and year, under the plan's own scenario.
+
+    Missing rows and nulls count 0, and so does anything times a quantity of 0;
+    a quantity whose factor is unknown gives null.  Both large tables are summed
+    to (plan, technology, year) before they meet anything else.
+    """
+    keys = ["plan_id", "technology", "year"]
+    twh = domain.DAYS_PER_YEAR / (domain.N_WEEKS * 7) / 1000.0
+    zero = F.lit(0.0)
+    cap = plan_capacity.select(*keys, F.coalesce("capacity_gw", zero).alias("capacity_gw"), zero.alias("energy_twh"))
+    gen = dispatch.select(*keys, zero.alias("capacity_gw"), F.coalesce(F.col("generation_gw"), zero).alias("energy_twh"))
+    rows = cap.unionByName(gen).groupBy(*keys).agg(F.sum("capacity_gw").alias("capacity_gw"), (F.sum("energy_twh") * twh).alias("energy_twh"))
+    rows = rows.withColumn("_year_twh", F.sum("energy_twh").over(Window.partitionBy("plan_id", "year")))
+    content = costs.select("year", "technology", "efficiency").join(F.broadcast(params.select("technology", "co2_content")), "technology")
+    per_twh = content.select("year", "technology", F.when(F.col("efficiency") != 0, F.try_divide("co2_content", "efficiency")).alias("_mt"))
+    j = (rows.join(plans.select("plan_id", "scenario_id"), "plan_id", "left")
+         .join(F.broadcast(per_twh), ["year", "technology"], "left")
+         .join(scen_costs.select("scenario_id", "year", "technology", "fixed_cost", "variable_cost"), ["scenario_id", "year", "technology"], "left"))
+    times = lambda quantity, factor: F.when(F.col(quantity) == 0, zero).otherwise(F.col(quantity) * F.col(factor))
+    return j.select(
+        "scenario_id", *keys, "capacity_gw", "energy_twh", F.when(F.col("_year_twh") != 0, F.try_divide("energy_twh", "_year_twh")).alias("share"),
+        times("energy_twh", "_mt").alias("emissions_mt"), times("capacity_gw", "fixed_cost").alias("fixed_cost_meur"),
+        times("energy_twh", "variable_cost").alias("variable_cost_meur"))
+
+
 def dense_week_values(facts: DataFrame, group: list[str], values: list[str]) -> DataFrame:
     """Hours 1..168 of every group present in ``facts``, missing hours as 0.
 

@@ -231,38 +231,46 @@ def sweep_scenarios(spark: SparkSession, data_dir: str, zone: str = Z, store_dir
     target = store_dir or sweep_store(spark, data_dir, zone)
     if target:
         result_store.write_scenario_results(out, target)
-        return result_store.read_scenario_results(spark, target).select(*out.columns)
+        return result_store.read_results(spark, target).select(*out.columns)
     return out
 
 
 # ---- result store and incremental reruns ---------------------------------------------------
-def plan_results(s: Study) -> DataFrame:
-    """Per plan (under its own scenario), technology and model year: capacity and weekly energy.
+def store_plan_results(spark: SparkSession, data_dir: str, store_dir: str | None = None, zone: str = Z) -> str | None:
+    """Store every plan's results and its audit summary, by scenario, in one commit; returns the store's folder."""
+    s = Study.shared(spark, data_dir, zone)
+    store = _out_dir(spark, store_dir, "plan-results")
+    if store:
+        audits = s.audit_summary.join(s.plans.select("plan_id", "scenario_id"), "plan_id")
+        result_store.commit_results(spark, store, {result_store.RESULTS: s.plan_results, "audits": audits})
+    return store
+
+
+def plan_results(spark: SparkSession, data_dir: str, store_dir: str | None = None, zone: str = Z) -> DataFrame:
+    """Store every plan's results with its audits; returns capacity, energy, emissions and cost by technology and year."""
+    store = store_plan_results(spark, data_dir, store_dir, zone)
+    found = result_store.read_results(spark, store) if store else None
+    s = Study.shared(spark, data_dir, zone)
+    return (found or s.plan_results).select(
+        "scenario_id", F.col("plan_id").cast("bigint"), "technology", F.col("year").cast("int"), "capacity_gw", "energy_twh", "share",
+        "emissions_mt", "fixed_cost_meur", "variable_cost_meur")
+
 
-    Energy without a capacity row is kept, with null capacity, under the plan's scenario.
+def scenario_result_store(spark: SparkSession, data_dir: str, store_dir: str | None = None, zone: str = Z) -> DataFrame:
+    """Store every plan's results with its audits; returns what the store then holds for each plan.
+
+    Cost is null where a part of it is unknown; ``passes`` tells whether the
+    plan keeps every rule.
     """
-    cap = s.plan_capacity.groupBy("scenario_id", "plan_id", "technology", "year").agg(
-        F.sum("capacity_gw").alias("capacity_gw"), F.sum("investment_gw").alias("investment_gw"))
-    gen = s.plan_dispatch.groupBy("plan_id", "technology", "year").agg(
-        F.sum("generation_gw").alias("generation_gwh"), F.sum("reserve_gw").alias("reserve_gwh"))
-    pump = s.plan_pumping.groupBy("plan_id", "year").agg(F.sum("pumping_gw").alias("pumping_gwh")).withColumn(
-        "technology", F.lit("step"))
-    keys = ["plan_id", "technology", "year"]
-    own = s.plans.select("plan_id", F.col("scenario_id").alias("_own"))
-    return (cap.join(gen.join(pump, keys, "full"), keys, "full")
-            .join(own, "plan_id", "left")
-            .withColumn("scenario_id", F.coalesce("scenario_id", "_own"))
-            .select(*keys, "scenario_id", "capacity_gw", "investment_gw", "generation_gwh", "reserve_gwh", "pumping_gwh"))
-
-
-def scenario_result_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write each scenario's plan results to its own partition and return what is stored."""
-    out = plan_results(Study.shared(spark, data_dir))
-    target = _out_dir(spark, store_dir, "plan-results")
-    if target:
-        result_store.write_scenario_results(out, target)
-        return result_store.read_scenario_results(spark, target).select(*out.columns)
-    return out
+    store = store_plan_results(spark, data_dir, store_dir, zone)
+    s = Study.shared(spark, data_dir, zone)
+    results = result_store.read_results(spark, store) if store else s.plan_results
+    audits = result_store.read_results(spark, store, "audits") if store else s.audit_summary
+    cost = F.col("fixed_cost_meur") + F.col("variable_cost_meur")
+    plans = results.groupBy("scenario_id", "plan_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.when(F.count_if(cost.isNull()) == 0, F.sum(cost)).alias("cost_meur"), F.sum("emissions_mt").alias("emissions_mt"))
+    checks = audits.groupBy("plan_id").agg(F.sum("violated").alias("violated"), F.bool_and("passes").alias("passes"))
+    return plans.join(checks, "plan_id", "left").select("scenario_id", "plan_id", "rows", "cost_meur", "emissions_mt", "violated", "passes")
 
 
 def pending_scenarios(spark: SparkSession, data_dir: str, store_dir: str | None = None, zone: str = Z) -> DataFrame:

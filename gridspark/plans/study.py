@@ -313,3 +313,7 @@ class Study:
     @cached_property
     def fleet_costs(self) -> DataFrame:
         return self.stage(fr.fleet_costs(self.raw("sweep_runs")))
+
+    @cached_property
+    def plan_results(self) -> DataFrame:
+        return self.stage(di.plan_results(self.plan_capacity, self.plan_dispatch, self.plans, self.plan_costs, self.cost_table, self.params))

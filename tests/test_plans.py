@@ -3,15 +3,16 @@ streaming daily load, result store and parameter files."""
 
 import uuid
 from datetime import datetime
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridspark.functions import domain
 from gridspark.operators import audits as au
+from gridspark.operators import dispatch as di
 from gridspark.operators import fleet as fl
 from gridspark.plans import jobs
+from gridspark.plans.study import Study
 from gridspark.sources import csv_io, meter, result_store
 from gridspark.streaming import daily_zone_load as dz
 from gridspark.streaming import meter_store
@@ -160,7 +161,7 @@ def test_result_store_replaces_only_rerun_scenarios(spark, tmp_path):
     result_store.write_scenario_results(a, path)
     b = spark.createDataFrame([("S2", 1, 25.0)], "scenario_id string, plan_id bigint, cost double")
     result_store.write_scenario_results(b, path)
-    got = sorted((r.scenario_id, r.cost) for r in result_store.read_scenario_results(spark, path).collect())
+    got = sorted((r.scenario_id, r.cost) for r in result_store.read_results(spark, path).collect())
     assert got == [("S1", 10.0), ("S2", 25.0)]
 
 
@@ -229,16 +230,55 @@ def test_fixed_cost_is_unknown_where_a_needed_cost_is(spark):
     assert got[(3, "D_low_c_40_n")] is None
 
 
-def test_plan_results_keep_energy_without_a_capacity_row(spark):
+def test_plan_results_of_a_small_plan(spark):
+    """Energy without a capacity row, a quantity of 0 without a cost, unknown costs and repeated rows."""
+    name = "EFF_low_high_40_high"
     capacity = spark.createDataFrame(
-        [(1, "EFF_low_high_40_high", "PV", 2030, 5.0, 1.0)],
-        "plan_id bigint, scenario_id string, technology string, year int, capacity_gw double, investment_gw double")
+        [(1, name, "PV", 2031, 5.0), (1, name, "coal", 2031, None), (1, name, "lake", 2031, 2.0)],
+        "plan_id bigint, scenario_id string, technology string, year int, capacity_gw double")
     dispatch = spark.createDataFrame(
-        [(1, "PV", 2030, 2.0, None), (1, "PV", 2030, 1.0, None), (1, "gas", 2030, 4.0, 0.5)],
-        "plan_id bigint, technology string, year int, generation_gw double, reserve_gw double")
-    pumping = spark.createDataFrame([(1, 2030, 0.25)], "plan_id bigint, year int, pumping_gw double")
-    plan = SimpleNamespace(plan_capacity=capacity, plan_dispatch=dispatch, plan_pumping=pumping, plans=fl.plan_ids(capacity))
-    rows = {r["technology"]: r for r in jobs.plan_results(plan).collect()}
-    assert {r["scenario_id"] for r in rows.values()} == {"EFF_low_high_40_high"}
-    assert {t: (r["capacity_gw"], r["generation_gwh"], r["pumping_gwh"]) for t, r in rows.items()} == {
-        "PV": (5.0, 3.0, None), "gas": (None, 4.0, None), "step": (None, None, 0.25)}
+        [(1, "PV", 2031, 42.0), (1, "PV", 2031, 42.0), (1, "coal", 2031, 84.0), (1, "TAC", 2031, 42.0), (2, "PV", 2031, None)],
+        "plan_id bigint, technology string, year int, generation_gw double")
+    scenario = spark.createDataFrame([(name, 2031, "PV", 10.0, 0.0), (name, 2031, "coal", None, 50.0)],
+                                     "scenario_id string, year int, technology string, fixed_cost double, variable_cost double")
+    sheets = spark.createDataFrame([(2031, "PV", 1.0), (2031, "coal", 0.4), (2031, "TAC", 0.0)], "year int, technology string, efficiency double")
+    content = spark.createDataFrame([("PV", 0.0), ("coal", 0.3), ("TAC", 0.2)], "technology string, co2_content double")
+    found = di.plan_results(capacity, dispatch, fl.plan_ids(capacity), scenario, sheets, content).collect()
+    rows = {(r["plan_id"], r["technology"]): tuple(r)[4:] for r in found}
+    twh = 0.365
+    assert rows[1, "PV"] == pytest.approx((5.0, 2 * twh, 0.4, 0.0, 50.0, 0.0))
+    assert rows[1, "coal"] == pytest.approx((0.0, 2 * twh, 0.4, 2 * twh * 0.75, 0.0, 100 * twh))
+    assert rows[1, "TAC"] == (0.0, pytest.approx(twh), pytest.approx(0.2), None, 0.0, None)
+    assert rows[1, "lake"] == (2.0, 0.0, 0.0, 0.0, None, 0.0)
+    assert rows[2, "PV"] == (0.0, 0.0, None, 0.0, 0.0, 0.0) and {r["scenario_id"] for r in found} == {name, None}
+
+
+def test_plan_results_add_up_to_the_system_cost(spark, sf_dir, tmp_path):
+    stored = jobs.plan_results(spark, sf_dir, str(tmp_path / "store"))
+    total = stored.groupBy("plan_id").agg(F.sum(F.col("fixed_cost_meur") + F.col("variable_cost_meur")).alias("c"), F.count_if(F.col("fixed_cost_meur").isNull()).alias("n"))
+    got = {r["plan_id"]: r["c"] for r in total.where("n = 0").collect()}
+    want = {r["plan_id"]: r["cost_meur"] for r in Study(spark, sf_dir).system_cost.collect()}
+    assert all(c == pytest.approx(want[p]) for p, c in got.items() if want[p] is not None)
+    assert result_store.read_results(spark, str(tmp_path / "store"), "audits").count() > 0
+
+
+def test_a_write_that_stops_midway_leaves_the_old_results(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "results"), "scenario_id string, plan_id bigint, cost double"
+    assert result_store.read_results(spark, path) is None
+    result_store.write_scenario_results(spark.createDataFrame([("S1", 1, 10.0), ("S2", 1, 20.0), (None, 3, 1.0)], schema), path)
+    before = sorted(map(str, result_store.read_results(spark, path).collect()))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    # The new rows are written, but the job stops before it publishes them.
+    monkeypatch.setattr(result_store.F, "create_map", stop)
+    with pytest.raises(KeyboardInterrupt):
+        result_store.write_scenario_results(spark.createDataFrame([("S1", 1, 99.0)], schema), path)
+    monkeypatch.undo()
+    assert sorted(map(str, result_store.read_results(spark, path).collect())) == before
+    result_store.commit_results(spark, path, {"results": spark.createDataFrame([("S1", 2, 7.0)], schema)}, adds=True)
+    assert result_store.read_results(spark, path).count() == 4
+    result_store.write_scenario_results(spark.createDataFrame([("S2", 1, 25.0)], schema), path)
+    assert sorted(r["cost"] for r in result_store.read_results(spark, path).collect()) == [1.0, 7.0, 10.0, 25.0]
+
