@@ -22,6 +22,7 @@ from gridspark.functions import domain
 from gridspark.operators import audits as au
 from gridspark.operators import dispatch as di
 from gridspark.operators import scenarios as sc
+from gridspark.plans import model_files
 from gridspark.plans.study import Study
 from gridspark.session import shared_dir
 from gridspark.sources import csv_io, parameter_files, result_store
@@ -134,6 +135,16 @@ def write_parameter_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     return reduce(DataFrame.unionByName, parts)
 
 
+def export_model_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the model's 23 parameter files for every zone, in both dialects; returns their content as keys and values."""
+    s = Study.shared(spark, data_dir)
+    found = s.stage(model_files.model_parameters(s))
+    out = _out_dir(spark, out_dir, "model-inputs")
+    if out:
+        model_files.write_model_files(found, out)
+    return found
+
+
 def check_parameter_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check hand-edited parameter files line by line; returns each line with its status, keys and value.
 
