@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from gridspark.functions import domain
 from gridspark.operators import audits as au
 from gridspark.operators import dispatch as di
+from gridspark.operators import fleet_costs as fc
+from gridspark.operators import fleet_runs as fr
 from gridspark.operators import scenarios as sc
 from gridspark.plans import model_files
 from gridspark.plans.study import Study
@@ -246,6 +248,38 @@ def sweep_scenarios(spark: SparkSession, data_dir: str, zone: str = Z, store_dir
     return out
 
 
+def fleet_cost_sweep(spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 4) -> DataFrame:
+    """Cost of every planned fleet under all cost assumptions of its demand scenario.
+
+    Fleets are worked out in batches, and each batch is stored wholly or not at
+    all.  A run after a stop skips the pairs that are stored.  By default the
+    store's folder depends on the tables' content, so changed inputs start anew.
+    """
+    s = Study.shared(spark, data_dir)
+    pathways, inputs = s.raw("fleet_pathways"), s.raw("model_inputs")
+    pairs, units = fc.scenario_pairs(fr.own_scenarios(pathways)), s.stage(fc.unit_costs(inputs))
+    base = shared_dir(spark)
+    if not store_dir and not base:
+        return fc.fleet_scenario_costs(pairs, pathways, units)
+    store = store_dir or f"{base.rstrip('/')}/fleet-costs-{content_key(pathways, inputs)}"
+    for batch in range(batches):
+        mine = F.pmod(F.xxhash64("fleet_id"), F.lit(batches)) == batch
+        pending, stored = pairs.where(mine), result_store.read_results(spark, store)
+        if stored:
+            pending = pending.join(stored.select("fleet_id", "scenario_id"), ["fleet_id", "scenario_id"], "left_anti")
+        found = s.stage(fc.fleet_scenario_costs(pending, pathways.where(mine), units))
+        if not found.isEmpty():
+            result_store.commit_results(spark, store, {result_store.RESULTS: found}, adds=True)
+    stored = result_store.read_results(spark, store)
+    return stored or fc.fleet_scenario_costs(pairs, pathways, units)
+
+
+def content_key(*tables: DataFrame) -> str:
+    """A short name for the content of tables, whatever the order of their rows."""
+    parts = [df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first() for df in tables]
+    return hashlib.sha256(repr([tuple(p) for p in parts]).encode()).hexdigest()[:16]
+
+
 # ---- result store and incremental reruns ---------------------------------------------------
 def store_plan_results(spark: SparkSession, data_dir: str, store_dir: str | None = None, zone: str = Z) -> str | None:
     """Store every plan's results and its audit summary, by scenario, in one commit; returns the store's folder."""
