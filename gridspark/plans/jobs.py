@@ -79,19 +79,17 @@ def prepare_study_inputs(spark: SparkSession, data_dir: str, out_dir: str | None
                          zone: str = Z) -> DataFrame:
     """Run the preparation stage and return a catalogue (table, rows) of its outputs.
 
-    The current readings are written first and read back, so every later table
-    starts from a stored table rather than from the raw feed's lineage: an
-    executor lost late in the job costs one stage, not the whole preparation.
+    Shared intermediates, the current readings above all, are stored once and
+    read back: an executor lost late in the job costs one stage, not the whole
+    preparation.  A second run replaces the tables of the first.
     """
     out = _out_dir(spark, out_dir, "study-inputs")
-    s = Study.shared(spark, data_dir, zone)
+    # Without a shared folder, intermediates lie beside the outputs, in a folder that readers pass over.
+    s = Study.shared(spark, data_dir, zone) if shared_dir(spark) or not out else Study(spark, data_dir, zone, f"{out}/_stages")
     if out:
-        s.current.write.mode("overwrite").parquet(f"{out}/readings")
-        s.__dict__["current"] = spark.read.parquet(f"{out}/readings")
         tables = prepared_tables(s)
         for name, df in tables.items():
-            if name != "readings":
-                df.write.mode("overwrite").parquet(f"{out}/{name}")
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
         parts = [spark.read.parquet(f"{out}/{n}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(n).alias("table"), "rows") for n in tables]
     else:

@@ -45,31 +45,31 @@ MEASURE_SCHEMA = ", ".join(f"{m} double" for m in meter.MEASURES)
 # ---- ingest ------------------------------------------------------------------
 def ingest_meter_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current on-the-hour readings per feed: valid rows, latest revision, repeats once."""
-    return _typed(Study.shared(spark, data_dir).current,
+    return _typed(Study.shared(spark, data_dir).ingested_readings,
                   f"feed_id bigint, ts timestamp_ntz, zone string, {MEASURE_SCHEMA}, published_at timestamp_ntz")
 
 
 def ingest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hourly day-ahead forecasts per feed and technology."""
-    return _typed(Study.shared(spark, data_dir).forecasts,
+    return _typed(Study.shared(spark, data_dir).ingested_forecasts,
                   "feed_id bigint, technology string, ts timestamp_ntz, day_ahead_mw double, issued_at timestamp_ntz")
 
 
 def ingest_cost_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long typed cost table (sheet, year, technology, value)."""
-    return _typed(Study.shared(spark, data_dir).costs_long, "sheet string, year int, technology string, value double")
+    return _typed(Study.shared(spark, data_dir).ingested_costs, "sheet string, year int, technology string, value double")
 
 
 def ingest_plant_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed nuclear register with imputed inspection years."""
-    return _typed(Study.shared(spark, data_dir).register,
+    return _typed(Study.shared(spark, data_dir).ingested_register,
                   "unit_id bigint, unit_name string, zone string, site string, series string, net_mw int, "
                   "commissioning_year int, visit1 int, visit2 int, visit3 int, visit4 int, imputed int")
 
 
 def ingest_monthly_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly capacities and availabilities with numbered months."""
-    return _typed(Study.shared(spark, data_dir).monthly,
+    return _typed(Study.shared(spark, data_dir).ingested_monthly,
                   "kind string, zone string, month int, technology string, value double")
 
 

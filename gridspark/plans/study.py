@@ -73,12 +73,12 @@ class Study:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once as Parquet under the stage folder and read it back."""
+    def stage(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        """Write ``df`` once as Parquet under the stage folder, as ``name`` or a number, and read it back."""
         if not self.stage_dir:
             return df
         self._staged += 1
-        path = f"{self.stage_dir}/{self._staged:03d}"
+        path = f"{self.stage_dir}/{name or f'{self._staged:03d}'}"
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -89,7 +89,37 @@ class Study:
 
     @cached_property
     def current(self) -> DataFrame:
-        return self.stage(meter.current_hourly_readings(self.meter_raw))
+        return self.stage(meter.current_hourly_readings(self.meter_raw), "readings")
+
+    # Typed tables of each feed, stored with what was rejected and why beside them.
+    @cached_property
+    def ingested_readings(self) -> DataFrame:
+        """The current readings; stores the rejected rows, and how many were kept, dropped for their minute and rejected."""
+        if self.stage_dir:
+            rejected, counts = meter.counted_quarantine(self.meter_raw)
+            self.stage(rejected, "readings_quarantine")
+            self.stage(self.spark.createDataFrame([counts.get]), "readings_counts")
+        return self.current
+
+    def _ingested(self, name: str, typed: DataFrame, quarantine: DataFrame) -> DataFrame:
+        self.stage(quarantine, f"{name}_quarantine")
+        return self.stage(typed, name)
+
+    @cached_property
+    def ingested_forecasts(self) -> DataFrame:
+        return self._ingested("forecasts", self.forecasts, forecasts.forecast_quarantine(self.raw("vre_forecasts")))
+
+    @cached_property
+    def ingested_costs(self) -> DataFrame:
+        return self._ingested("costs", self.costs_long, cost_sheets.cost_quarantine(self.raw("cost_sheets")))
+
+    @cached_property
+    def ingested_register(self) -> DataFrame:
+        return self._ingested("register", self.register, plant_register.register_quarantine(self.raw("plant_units")))
+
+    @cached_property
+    def ingested_monthly(self) -> DataFrame:
+        return self._ingested("monthly", self.monthly, monthly.monthly_quarantine(self.raw("zone_monthly"), self.raw("month_availability")))
 
     @cached_property
     def forecasts(self) -> DataFrame:
@@ -268,13 +298,8 @@ class Study:
         return self.stage(au.hourly_plan_frame(self.quantities, self.plans, self.plan_dispatch, self.plan_pumping))
 
     @cached_property
-    def audit_inputs(self) -> au.AuditInputs:
-        return au.AuditInputs(
-            plans=self.plans, quantities=self.quantities, hourly=self.hourly, slot_demand=self.slot_demand,
-            availability=self.zone_availability, vre_factors=self.zone_vre_factors,
-            river_profile=self.zone_river, lake_inflows=self.zone_lake_inflows, params=self.params,
-            expected=self.expected, headroom=self.headroom, exogenous=self.exogenous,
-            requirement=self.requirement)
+    def audit_inputs(self) -> "StudyAuditInputs":
+        return StudyAuditInputs(self)
 
     @cached_property
     def audits(self) -> DataFrame:
@@ -317,3 +342,17 @@ class Study:
     @cached_property
     def plan_results(self) -> DataFrame:
         return self.stage(di.plan_results(self.plan_capacity, self.plan_dispatch, self.plans, self.plan_costs, self.cost_table, self.params))
+
+
+class StudyAuditInputs:
+    """The audits' inputs, each prepared when an audit first reads it: most rules need no meter data."""
+
+    ZONED = {"availability": "zone_availability", "vre_factors": "zone_vre_factors", "river_profile": "zone_river", "lake_inflows": "zone_lake_inflows"}
+
+    def __init__(self, study: Study):
+        self._study = study
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in au.AuditInputs.__dataclass_fields__:
+            raise AttributeError(name)
+        return getattr(self._study, self.ZONED.get(name, name))

@@ -8,8 +8,6 @@ long typed row per (sheet, year, technology).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,13 +50,3 @@ def long_costs(raw: DataFrame) -> DataFrame:
 
 def cost_quarantine(raw: DataFrame) -> DataFrame:
     return _tag(raw).where(F.col("reason").isNotNull()).select(*SHEET_COLUMNS, "reason")
-
-
-@dataclass
-class CostIngest:
-    costs: DataFrame
-    quarantine: DataFrame
-
-
-def ingest_cost_sheets(raw: DataFrame) -> CostIngest:
-    return CostIngest(long_costs(raw), cost_quarantine(raw))

@@ -8,8 +8,6 @@ count once, the latest issue wins and remaining ties are averaged.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,13 +60,3 @@ def typed_forecasts(raw: DataFrame) -> DataFrame:
 
 def forecast_quarantine(raw: DataFrame) -> DataFrame:
     return _tag(raw).where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
-
-
-@dataclass
-class ForecastIngest:
-    forecasts: DataFrame
-    quarantine: DataFrame
-
-
-def ingest_forecasts(raw: DataFrame) -> ForecastIngest:
-    return ForecastIngest(typed_forecasts(raw), forecast_quarantine(raw))

@@ -9,9 +9,7 @@ averaged.  Everything downstream uses these current readings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 MEASURES = (
@@ -101,32 +99,16 @@ def meter_quarantine(raw: DataFrame) -> DataFrame:
     return tag_meter_rows(raw).where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
 
 
-def meter_ingest_counts(raw: DataFrame) -> DataFrame:
-    """Rows kept, dropped for a minute other than 00, and quarantined."""
-    t = tag_meter_rows(raw)
-    ok = F.col("reason").isNull()
-    return t.agg(
+def counted_quarantine(raw: DataFrame) -> tuple[DataFrame, Observation]:
+    """Invalid rows with their reasons, and counts of all rows that the same scan fills in.
+
+    The observation has kept, dropped_minute (valid, but not on the hour) and
+    quarantined once the rows have been written or counted.
+    """
+    ok, counts = F.col("reason").isNull(), Observation("meter rows")
+    seen = tag_meter_rows(raw).observe(
+        counts,
         F.count_if(ok & (F.col("_minute") == 0)).alias("kept"),
         F.count_if(ok & (F.col("_minute") != 0)).alias("dropped_minute"),
-        F.count_if(~ok).alias("quarantined"),
-    )
-
-
-@dataclass
-class MeterIngest:
-    readings: DataFrame
-    quarantine: DataFrame
-    counts: DataFrame
-
-
-def ingest_meter_feed(raw: DataFrame) -> MeterIngest:
-    return MeterIngest(current_hourly_readings(raw), meter_quarantine(raw), meter_ingest_counts(raw))
-
-
-def write_meter_ingest(raw: DataFrame, out_dir: str, mode: str = "overwrite") -> MeterIngest:
-    """Write the typed hourly readings, the quarantine and the counts under ``out_dir``."""
-    result = ingest_meter_feed(raw)
-    result.readings.write.mode(mode).parquet(f"{out_dir}/readings")
-    result.quarantine.write.mode(mode).parquet(f"{out_dir}/quarantine")
-    result.counts.write.mode(mode).parquet(f"{out_dir}/counts")
-    return result
+        F.count_if(~ok).alias("quarantined"))
+    return seen.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason"), counts

@@ -5,8 +5,6 @@ case-insensitively after trimming; unmatched labels are quarantined.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +43,3 @@ def monthly_quarantine(zone_monthly: DataFrame, month_availability: DataFrame) -
     bad_av = month_availability.where(month_number("month").isNull()).select(
         F.lit("month_availability").alias("source"), F.lit(None).cast("string").alias("zone"), "month")
     return bad_cap.unionByName(bad_av).withColumn("reason", F.lit("unknown_month"))
-
-
-@dataclass
-class MonthlyIngest:
-    inputs: DataFrame
-    quarantine: DataFrame
-
-
-def ingest_monthly_inputs(zone_monthly: DataFrame, month_availability: DataFrame) -> MonthlyIngest:
-    return MonthlyIngest(monthly_inputs(zone_monthly, month_availability),
-                         monthly_quarantine(zone_monthly, month_availability))

@@ -7,8 +7,6 @@ unit id given by several distinct rows is quarantined.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,13 +52,3 @@ def completed_register(raw: DataFrame) -> DataFrame:
 
 def register_quarantine(raw: DataFrame) -> DataFrame:
     return _tag(raw).where(F.col("reason").isNotNull())
-
-
-@dataclass
-class RegisterIngest:
-    units: DataFrame
-    quarantine: DataFrame
-
-
-def ingest_plant_register(raw: DataFrame) -> RegisterIngest:
-    return RegisterIngest(completed_register(raw), register_quarantine(raw))

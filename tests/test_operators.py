@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from gridspark.functions import columns as C
@@ -92,7 +93,10 @@ def test_only_valid_on_the_hour_rows_survive(spark):
     raw = _meter_rows(spark, rows)
     cur = meter.current_hourly_readings(raw).collect()
     assert [(r.ts, r.exchange_mw) for r in cur] == [(datetime(2015, 1, 5, 10), -2.0)]
-    counts = meter.meter_ingest_counts(raw).collect()[0]
+    rejected, seen = meter.counted_quarantine(raw)
+    n_rejected = rejected.count()
+    counts = Row(**seen.get)
+    assert counts.quarantined == n_rejected
     assert (counts.kept, counts.dropped_minute, counts.quarantined) == (1, 1, 2)
 
 

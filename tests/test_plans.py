@@ -282,3 +282,25 @@ def test_a_write_that_stops_midway_leaves_the_old_results(spark, tmp_path, monke
     result_store.write_scenario_results(spark.createDataFrame([("S2", 1, 25.0)], schema), path)
     assert sorted(r["cost"] for r in result_store.read_results(spark, path).collect()) == [1.0, 7.0, 10.0, 25.0]
 
+
+def test_ingest_stores_typed_rows_beside_rejected_ones(spark, odd_dir, tmp_path):
+    s = Study(spark, odd_dir, stage_dir=str(tmp_path))
+    for name in ("readings", "forecasts", "costs", "register", "monthly"):
+        assert getattr(s, f"ingested_{name}").count() == spark.read.parquet(f"{s.stage_dir}/{name}").count() > 0
+        bad = spark.read.parquet(f"{s.stage_dir}/{name}_quarantine")
+        assert bad.where("reason IS NULL").count() == 0
+    raw = spark.read.parquet(f"{odd_dir}/meter_readings.parquet")
+    counts = spark.read.parquet(f"{s.stage_dir}/readings_counts").first()
+    assert sum(counts) == raw.count() and counts["quarantined"] == meter.meter_quarantine(raw).count() > 0
+
+
+def test_plan_audits_read_no_meter_data(spark, small_dir, tmp_path):
+    s = Study(spark, small_dir, stage_dir=str(tmp_path))
+    for audit in (au.audit_pumping, au.audit_water_balance, au.audit_reservoir, au.audit_ramps, au.audit_capacity):
+        assert audit(s.audit_inputs).count() > 0
+    assert "current" not in s.__dict__ and "forecasts" not in s.__dict__
+
+
+def test_study_inputs_can_be_prepared_again(spark, small_dir, tmp_path):
+    first, second = (jobs.prepare_study_inputs(spark, small_dir, str(tmp_path / "inputs")).collect() for _ in range(2))
+    assert sorted(first) == sorted(second) and all(r["rows"] for r in first if r["table"] != "retrofit_headroom")
