@@ -33,7 +33,7 @@ class WordMemory:
     handles each distinct word of a chunk.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 5_000_000):
+    def __init__(self, encode_parts: Callable[[list[str]], Iterable[bytes]], encode_words: Callable[[list[str]], Iterable[bytes]] | None = None, limit: int = 10_000_000):
         self._encode_parts = encode_parts
         self._encode_words = encode_words or encode_parts
         self._limit = limit
