@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from gridspark.llm.words import WordMemory
 
@@ -43,8 +45,8 @@ def word_memory(path: str) -> WordMemory:
         for at in range(0, len(joined), 200):  # an encoded text takes far more memory than its ids
             for found in tokenizer.encode_batch_fast(joined[at : at + 200], add_special_tokens=False):
                 ids.extend(found.ids)
-        ends = np.cumsum([len(w.encode()) for w in words])
-        cuts = [0, *(4 * (np.searchsorted(np.cumsum(sizes[np.array(ids, np.int64)]), ends) + 1)).tolist()]
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy(), dtype=np.int64)
+        cuts = [0, *(4 * (np.searchsorted(np.cumsum(sizes[np.frombuffer(ids, np.uint32)]), ends) + 1)).tolist()]
         data = ids.tobytes()
         return (data[a:b] for a, b in zip(cuts, cuts[1:]))
 

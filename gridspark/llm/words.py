@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CUT = re.compile(r"(?<=[^\s\u180e]) ")
+_SPACES = frozenset(c for c in map(chr, range(0x3001)) if c.isspace() or c == "\u180e")
 CHUNK_CHARACTERS = 1 << 23
 CHUNK_ROWS = 2048  # what callers should encode at once: more texts share more words, and take more memory
 
@@ -92,7 +93,7 @@ class WordMemory:
         cuts = np.frombuffer(whole.buffers()[1], np.int64)[starts].tolist() if len(whole) else [0]
         data = memoryview(whole.buffers()[2] or b"")
 
-        loose = np.array([x is None for x in ids] + [bool(x) and _is_space(x[-1]) for x in heads] + [False] * n, bool)[index]
+        loose = np.array([x is None for x in ids] + [x[-1:] in _SPACES for x in heads] + [False] * n, bool)[index]
         loose[first[single]] = False
         odd = np.add.reduceat(loose, first) > 0 if n else []
         return [None if bad else bytes(data[a:b]) for bad, a, b in zip(odd, cuts, cuts[1:])]
@@ -100,11 +101,7 @@ class WordMemory:
     def _learn(self, words: list[str]) -> None:
         """Put new words into the memory; those that end in white space without ids."""
         new = [x for x in words if x not in self._known]
-        whole = [x for x in new if x and not _is_space(x[-1])]
+        whole = [x for x in new if x and x[-1] not in _SPACES]
         self._known.update(dict.fromkeys(new))
         self._known.update(zip(whole, self._encode_words([" " + x for x in whole]), strict=True))
         self._size += sum(map(len, new))
-
-
-def _is_space(character: str) -> bool:
-    return character.isspace() or character == "\u180e"
