@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.llm import tables
 from gridspark.llm.vocabulary import word_memory
-from gridspark.llm.words import CHUNK_ROWS
 
 WINDOW = 1024
 SHORTEST = 64
 STEP_TOKENS = 1 << 16
 ROUND = 512
+WORD_CHARACTERS = 3_000_000  # packing holds pieces and their ids too, so it remembers fewer words
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, tier int, step_id long, ids binary"
 NAMES = [x.split()[0] for x in SCHEMA.split(", ")]
@@ -121,16 +121,16 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 0, window: in
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        memory = word_memory(vocabulary)
+        memory = word_memory(vocabulary, WORD_CHARACTERS)
         packer = Packer(window, shortest, step_tokens, TaskContext.get().partitionId() << 40)
 
         def out(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(rows), 10_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x, ARROW.get(n, pa.int64())) for n, x in zip(NAMES, zip(*rows[at : at + 10_000]), strict=True)], names=NAMES)
+            for at in range(0, len(rows), 1000):
+                yield pa.RecordBatch.from_arrays([pa.array(x, ARROW.get(n, pa.int64())) for n, x in zip(NAMES, zip(*rows[at : at + 1000]), strict=True)], names=NAMES)
 
         for whole in batches:
-            for at in range(0, whole.num_rows, CHUNK_ROWS):
-                batch = whole.slice(at, CHUNK_ROWS)
+            for at in range(0, whole.num_rows, 2 * ROUND):
+                batch = whole.slice(at, 2 * ROUND)
                 texts = [x or "" for x in batch.column("text").to_pylist()]
                 for i, (doc_id, ids) in enumerate(zip(batch.column("doc_id").to_pylist(), memory.encode(texts), strict=True), 1):
                     packer.add(doc_id, ids + end)

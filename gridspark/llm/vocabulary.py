@@ -17,9 +17,11 @@ JOINED = 50
 
 
 @lru_cache(maxsize=2)
-def word_memory(path: str) -> WordMemory:
+def word_memory(path: str, limit: int = 10_000_000) -> WordMemory:
     """An encoder for a byte-level BPE file, kept for the life of the Python worker.
 
+    It remembers words of `limit` characters in all.
+
     Texts get no special tokens, and the strings of special tokens in a text
     count as ordinary text.
     """
@@ -50,4 +52,4 @@ def word_memory(path: str) -> WordMemory:
         data = ids.tobytes()
         return (data[a:b] for a, b in zip(cuts, cuts[1:]))
 
-    return WordMemory(encode, encode_words)
+    return WordMemory(encode, encode_words, limit)
