@@ -3,14 +3,24 @@
 from pyspark.sql import functions as F
 
 from gridspark.functions import domain
+from gridspark.operators import audits as au
 from gridspark.operators import dispatch as di
+from gridspark.operators import fleet as fl
+from gridspark.operators import fleet_runs as fr
+from gridspark.operators import forecast as fc
 from gridspark.operators import tasks
+from gridspark.sources import meter
+from gridspark.streaming import meter_store
 
 
 def largest_task(df) -> int:
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merit_order_of_many_plans_is_spread_over_tasks(spark):
     caps = spark.range(60).coalesce(1).select(
         F.col("id").alias("plan_id"), F.explode(F.array(*map(F.lit, domain.MODEL_YEARS))).alias("year"), F.lit("EFF").alias("demand"), F.lit("high").alias("co2"),
@@ -26,3 +36,15 @@ def test_merit_order_of_many_plans_is_spread_over_tasks(spark):
     n = len(domain.MERIT_ORDER)
     assert found.count() == 60 * 18 * 1008 * n
     assert largest_task(found) < 1.5 * n * tasks.ROWS_PER_TASK
+
+
+def test_hourly_plan_frame_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 5_000)
+    capacity = spark.createDataFrame([(1, "EFF_low_high_40_high", "coal", 2015, 1.0, 0.0, 0.0)],
+                                     "plan_id bigint, scenario_id string, technology string, year int, capacity_gw double, investment_gw double, retirement_gw double")
+    dispatch = spark.createDataFrame([], "plan_id bigint, technology string, year int, week int, hour int, generation_gw double, reserve_gw double")
+    pumping = spark.createDataFrame([], "plan_id bigint, year int, week int, hour int, pumping_gw double")
+    plans = fl.plan_ids(capacity)
+    frame = au.hourly_plan_frame(fl.plan_quantities(capacity, plans), plans, dispatch, pumping)
+    assert frame.count() == 11 * 18 * 1008
+    assert largest_task(frame) < 3 * tasks.ROWS_PER_TASK
