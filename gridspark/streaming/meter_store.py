@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridspark.operators.tasks import dealt
 from gridspark.session import shared_dir
 from gridspark.sources import meter
 from gridspark.sources.tables import read_table
@@ -34,10 +35,11 @@ def revision_rows(raw: DataFrame) -> DataFrame:
 def merged_readings(log: DataFrame) -> DataFrame:
     """One row per key from a set of revisions; see the module docstring.
 
-    One shuffle on the key: the window, the filter and the final aggregate all
-    reuse its partitioning, and a key only ever holds its own revisions.
+    One shuffle on the key, into tasks of a bounded size: the removal of repeats,
+    the window and the final aggregate all reuse its partitioning, and a key only
+    ever holds its own revisions, at most once for each batch.
     """
-    d = log.select(*LOG_COLUMNS).distinct()
+    d = dealt(log.select(*LOG_COLUMNS), KEY, log.count()).distinct()
     w = Window.partitionBy(*KEY)
     d = d.withColumn("revisions", F.count(F.lit(1)).over(w)).withColumn("_latest", F.max("published_at").over(w))
     top = d.where(F.col("published_at") == F.col("_latest"))

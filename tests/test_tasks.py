@@ -48,3 +48,13 @@ def test_hourly_plan_frame_is_spread_over_tasks(spark, monkeypatch):
     frame = au.hourly_plan_frame(fl.plan_quantities(capacity, plans), plans, dispatch, pumping)
     assert frame.count() == 11 * 18 * 1008
     assert largest_task(frame) < 3 * tasks.ROWS_PER_TASK
+
+
+def test_merged_readings_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 1_000)
+    log = spark.range(40_000).select(
+        F.col("id").alias("feed_id"), F.lit("2015-01-01").cast("date").alias("reading_date"), F.lit("00:15").alias("reading_time"), F.lit("Z").alias("zone"),
+        *[F.lit(1.0).alias(m) for m in meter.MEASURES], F.lit("2015-01-02").cast("timestamp_ntz").alias("published_at"))
+    found = meter_store.merged_readings(log)
+    assert found.count() == 40_000
+    assert largest_task(found) < 1.5 * tasks.ROWS_PER_TASK
