@@ -58,3 +58,13 @@ def test_merged_readings_are_spread_over_tasks(spark, monkeypatch):
     found = meter_store.merged_readings(log)
     assert found.count() == 40_000
     assert largest_task(found) < 1.5 * tasks.ROWS_PER_TASK
+
+
+def test_group_norms_meet_the_hours_without_a_shuffle_of_them(spark):
+    hours = spark.range(100).select((F.col("id") % 3).alias("feed_id"), F.lit("wind").alias("technology"), F.col("id").cast("double").alias("x"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_text(fc.l2_normalize(hours, ["x"], fc.GROUP))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
