@@ -1,5 +1,7 @@
 """Work on large tables is dealt out over tasks of a bounded size."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from gridspark.functions import domain
@@ -68,3 +70,10 @@ def test_group_norms_meet_the_hours_without_a_shuffle_of_them(spark):
         assert "SortMergeJoin" not in plan_text(fc.l2_normalize(hours, ["x"], fc.GROUP))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_weak_spots_are_counted_where_the_fleet_is(spark):
+    costs = spark.createDataFrame([(1, "EFF_low_high_40_high", 20.0, 10.0, 10.0)], "fleet_id bigint, scenario_id string, cost_meur double, least_meur double, regret_meur double")
+    found = fr.fleet_weak_spots(costs.select("fleet_id"), costs)
+    assert found.first().hits == 1
+    assert not re.search(r"hashpartitioning\(fleet_id#\d+L?, fixed", plan_text(found))
