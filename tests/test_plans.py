@@ -183,6 +183,14 @@ def test_nothing_is_pending_after_a_sweep(spark, small_dir):
     assert jobs.pending_scenarios(spark, small_dir, zone="another zone").count() == before
 
 
+def test_sweep_chooses_among_pairs_that_are_worked_out_once(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(result_store, "write_scenario_results", lambda df, path: written.append(df))
+    monkeypatch.setattr(result_store, "read_results", lambda spark, path: written[-1])
+    found = jobs.sweep_scenarios(spark, small_dir)
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1
+
+
 def _fixed_by_brute_force(pairs, cap, costs):
     every = cap.where("cap IS NOT NULL").crossJoin(pairs.select("scenario_id").distinct())
     per_scenario = every.join(costs.select("scenario_id", "year", "technology", "fixed_cost"),
